@@ -9,3 +9,22 @@ Subpackages:
 * ``streaming``: Structured Streaming forms of the stateful jobs;
 * ``sinks``: atomic table writes and the shared work folder.
 """
+
+import sys as _sys
+
+
+def _ship_code_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    Keyed steps and sketches run inside ``mapInPandas`` and state functions;
+    pickling by value means the workers need PySpark only, not an installed
+    copy of this package.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
+
+_ship_code_by_value()
