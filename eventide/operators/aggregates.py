@@ -40,6 +40,10 @@ def _cut_separators(full: Column, empties: Column, sep: str) -> Column:
     return F.when(empties <= 0, full).otherwise(F.substr(full, empties * F.lit(len(sep)) + F.lit(1)))
 
 
+def _field_getter(name: str):
+    return lambda p: p[name]
+
+
 def fold_concat(
     df: DataFrame,
     separators: dict[str, str],
@@ -88,7 +92,7 @@ def fold_concat(
     )["e"]
     cols = [F.col(key)]
     for name, sep in separators.items():
-        full = F.array_join(F.transform("_parts", lambda p, n=name: p[n]), sep)
+        full = F.array_join(F.transform("_parts", _field_getter(name)), sep)
         cols.append(_cut_separators(full, leading, sep).alias(name))
     cols.append(F.col("n"))
     return per_key.select(*cols)
