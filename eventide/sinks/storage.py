@@ -68,16 +68,20 @@ def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(versions)
 
 
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of ``table_dir`` and return its folder.
+def write_version(
+    df: DataFrame, table_dir: str, partition_by: list[str] | None = None, version: int | None = None
+) -> str:
+    """Write ``df`` as version ``version`` (default: the next one) of ``table_dir``.
 
     A version becomes visible only once its success marker exists, so readers
     of :func:`read_latest` never see a half-written table; a failed write
     leaves an unmarked folder that readers skip.
     """
     spark = df.sparkSession
-    existing = list_versions(spark, table_dir)
-    nxt = (existing[-1] + 1) if existing else 0
+    if version is None:
+        existing = list_versions(spark, table_dir)
+        version = (existing[-1] + 1) if existing else 0
+    nxt = version
     target = f"{table_dir}/v={nxt:010d}"
     writer = df.write.mode("overwrite")
     if partition_by:
