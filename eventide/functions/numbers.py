@@ -42,7 +42,7 @@ def parse_int32(value: str | Column) -> Column:
     sign = F.when(ascii_v.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(ascii_v, "\\A[+-]", "")
     trimmed = F.regexp_replace(digits, "\\A0+(?=[0-9])", "")
-    magnitude = F.when(F.length(trimmed) <= 10, trimmed.cast("bigint"))
+    magnitude = F.when(F.length(trimmed) <= 10, trimmed.try_cast("bigint"))
     n = sign.cast("bigint") * magnitude
     return F.when(ok & n.between(INT32_MIN, INT32_MAX), n.cast("int"))
 

@@ -78,5 +78,8 @@ def distinct_estimate(c: Column, lg_config_k: int = 14) -> Column:
     """Distinct count from a mergeable HLL sketch (relative standard error about 0.8 %).
 
     For small sets the sketch keeps the exact items, so the estimate is exact.
+    The sketch ignores empty strings, so every value gets a one-character
+    prefix first; the mapping is one-to-one and the empty string counts.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+    tagged = F.concat(F.lit("#"), c.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k))
