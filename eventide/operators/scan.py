@@ -113,7 +113,10 @@ def prefix_scan(
         frame = w_in.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         rows = rows.withColumn(inner[i], _agg(s.kind, f"__scan_x{i}").over(frame))
 
-    summary = staged.groupBy(*by, blk).agg(*[_agg(s.kind, f"__scan_x{i}").alias(part[i]) for i, s in enumerate(specs)])
+    # The block summaries are aggregated from the windowed rows, which are
+    # already partitioned by (group, block): no second shuffle of the input,
+    # and the input exchange is reused by both consumers.
+    summary = rows.groupBy(*by, blk).agg(*[_agg(s.kind, f"__scan_x{i}").alias(part[i]) for i, s in enumerate(specs)])
     blk_order = F.col(blk).desc() if descending else F.col(blk).asc()
     w_blocks = Window.partitionBy(*by).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
@@ -125,7 +128,9 @@ def prefix_scan(
     cond = F.col(blk) == F.col("__scan_kb")
     for j, c in enumerate(by):
         cond = cond & F.col(c).eqNullSafe(F.col(f"__scan_k{j}"))
-    joined = rows.join(carried, cond, "inner")
+    # Every block of ``rows`` has a summary row, so a left join keeps exactly
+    # the inner-join rows while leaving the input side's plan untouched.
+    joined = rows.join(carried, cond, "left")
     result_cols = [_combine(s.kind, F.col(before[i]), F.col(inner[i])).alias(s.name) for i, s in enumerate(specs)]
     keep = [c for c in df.columns if c not in {s.name for s in specs}]
     return joined.select(*[F.col(c) for c in keep], *result_cols)

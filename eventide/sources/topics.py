@@ -81,10 +81,12 @@ def read_topic_stream(
 def distinct_records(df: DataFrame) -> DataFrame:
     """Drop consumer replays: rows equal in (topic, partition_id, log_offset) are copies.
 
-    The shuffle is hashed on the record id, which is uniform, so a hot key
-    does not skew it; map-side partial aggregation removes local copies first.
+    Copies repeat the whole row, so a plain ``distinct`` over the (already
+    pruned) columns removes them. It plans as a hash aggregate with no
+    aggregate buffers, combined map-side; the shuffle is hashed on the whole
+    row, which is uniform, so a hot key does not skew it.
     """
-    return df.dropDuplicates(list(RECORD_ID))
+    return df.distinct()
 
 
 def read_records(
