@@ -37,42 +37,57 @@ def set_header(headers: str | Column, name: str, value: Column) -> Column:
     return F.concat(kept, F.array(entry))
 
 
-def json_object_fields(value: str | Column, fields: dict[str, str]) -> tuple[Column, Column]:
-    """Decode a JSON object text with strict per-field types.
-
-    ``fields`` maps a JSON member name to ``"string"`` or ``"int"``. Returns
-    ``(ok, struct)``: ``ok`` is true when the text is exactly one JSON object
-    (JSON white space around it allowed) whose listed members are absent, null
-    or of the stated type (``int`` means an integer literal in the signed
-    32-bit range); other members are ignored and escapes are decoded. The
-    struct holds the typed fields and is null when ``ok`` is false.
+def bind_once(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once per row.
+
+    The optimizer may copy a costly expression into every place that uses it
+    (for instance when pushing a filter below an aggregate). Passing it
+    through a one-element ``transform`` binds it to a lambda variable, so the
+    whole result is one expression that evaluates ``value`` once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def json_object_fields(value: str | Column, fields: dict[str, str]) -> Column:
+    """Decode a JSON object text with strict per-field types into one struct.
+
+    ``fields`` maps a JSON member name to ``"string"`` or ``"int"``. The
+    result struct holds ``ok`` and one typed field per member. ``ok`` is true
+    when the text is exactly one JSON object (JSON white space around it
+    allowed) whose listed members are absent, null or of the stated type
+    (``int`` means an integer literal in the signed 32-bit range); other
+    members are ignored and escapes are decoded. Typed fields are null when
+    ``ok`` is false. The text is parsed once per row.
     """
     v = col_of(value)
-    parsed = F.try_parse_json(v)
     # The variant parser stops after the first value, so the text itself must
     # open and close the object.
     framed = v.rlike("\\A[ \\t\\n\\r]*\\{") & v.rlike("\\}[ \\t\\n\\r]*\\z")
-    ok = parsed.isNotNull() & framed & F.schema_of_variant(parsed).startswith("OBJECT")
-    outs = []
-    for name, kind in fields.items():
-        path = '$["' + name + '"]'
-        member = F.try_variant_get(parsed, path, "variant")
-        kind_name = F.schema_of_variant(member)
-        absent = member.isNull() | F.is_variant_null(member)
-        if kind == "string":
-            good = absent | (kind_name == "STRING")
-            out = F.try_variant_get(parsed, path, "string")
-        elif kind == "int":
-            # 1.0 parses as a decimal and 1e3 as a double: only integer literals pass.
-            as_long = F.try_variant_get(parsed, path, "bigint")
-            good = absent | (kind_name.isin(*_INTEGRAL_VARIANT_TYPES) & as_long.between(-(2**31), 2**31 - 1))
-            out = as_long.cast("int")
-        else:
-            raise ValueError(f"unsupported JSON field kind: {kind}")
-        ok = ok & F.coalesce(good, F.lit(False))
-        outs.append(out.alias(name))
-    ok = F.coalesce(ok, F.lit(False))
-    return ok, F.when(ok, F.struct(*outs))
+
+    def decode(parsed: Column) -> Column:
+        ok = parsed.isNotNull() & framed & F.schema_of_variant(parsed).startswith("OBJECT")
+        outs = []
+        for name, kind in fields.items():
+            path = '$["' + name + '"]'
+            member = F.try_variant_get(parsed, path, "variant")
+            kind_name = F.schema_of_variant(member)
+            absent = member.isNull() | F.is_variant_null(member)
+            if kind == "string":
+                good = absent | (kind_name == "STRING")
+                out = F.try_variant_get(parsed, path, "string")
+            elif kind == "int":
+                # 1.0 parses as a decimal and 1e3 as a double: only integer literals pass.
+                as_long = F.try_variant_get(parsed, path, "bigint")
+                good = absent | (kind_name.isin(*_INTEGRAL_VARIANT_TYPES) & as_long.between(-(2**31), 2**31 - 1))
+                out = as_long.cast("int")
+            else:
+                raise ValueError(f"unsupported JSON field kind: {kind}")
+            ok = ok & F.coalesce(good, F.lit(False))
+            outs.append((name, out))
+        ok = F.coalesce(ok, F.lit(False))
+        return F.struct(ok.alias("ok"), *[F.when(ok, out).alias(name) for name, out in outs])
+
+    return bind_once(F.try_parse_json(v), decode)
 
 
 def to_json_keep_nulls(cols: Sequence[Column]) -> Column:

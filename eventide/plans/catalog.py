@@ -192,15 +192,14 @@ def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_purchase_payloads(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded purchases, rejected records with their raw value for the dead-letter table)."""
-    ok, fields = json_object_fields("value", PURCHASE_FIELDS)
-    staged = df.select(*df.columns, ok.alias("_ok"), fields.alias("_p"))
-    good = staged.where("_ok").select(
+    staged = df.select(*df.columns, json_object_fields("value", PURCHASE_FIELDS).alias("_p"))
+    good = staged.where("_p.ok").select(
         *df.columns,
         F.col("_p.purchaseId").alias("purchase_id"),
         F.col("_p.productId").alias("product_id"),
         F.col("_p.qty").alias("qty"),
     )
-    bad = staged.where(~F.col("_ok")).select(*df.columns)
+    bad = staged.where(~F.col("_p.ok")).select(*df.columns)
     return good, bad
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.payloads import bind_once
 from eventide.functions.text import split_drop_trailing
 from eventide.operators.sessions import session_summaries, sessionize
 from eventide.operators.sketches import distinct_estimate
@@ -29,14 +30,18 @@ def split_user_page(df: DataFrame) -> DataFrame:
     The value is split at every ``:`` with trailing empty pieces dropped; at
     least two pieces make it well formed (later pieces are ignored).
     """
-    pieces = split_drop_trailing("value", ":")
-    staged = df.withColumn("_pieces", F.when(F.col("value").isNotNull(), pieces))
-    ok = F.coalesce(F.size("_pieces") >= 2, F.lit(False))
+    pieces = F.when(F.col("value").isNotNull(), split_drop_trailing("value", ":"))
+
+    def parts(p):
+        ok = F.coalesce(F.size(p) >= 2, F.lit(False))
+        return F.struct(ok.alias("ok"), F.when(ok, p[0]).alias("user"), F.when(ok, p[1]).alias("page"))
+
+    staged = df.withColumn("_split", bind_once(pieces, parts))
     return staged.select(
         *df.columns,
-        ok.alias("_well_formed"),
-        F.when(ok, F.col("_pieces")[0]).alias("user"),
-        F.when(ok, F.col("_pieces")[1]).alias("page"),
+        F.col("_split.ok").alias("_well_formed"),
+        F.col("_split.user").alias("user"),
+        F.col("_split.page").alias("page"),
     )
 
 

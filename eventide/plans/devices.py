@@ -31,8 +31,13 @@ def route_device_parity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fanout_fanin(df: DataFrame) -> DataFrame:
-    """Even integers doubled, odd integers tripled (32-bit wrap), others unchanged; one output each."""
-    n = parse_int32("value")
+    """Even integers doubled, odd integers tripled (32-bit wrap), others unchanged; one output each.
+
+    The parsed code is computed once into its own column; Spark does not
+    inline a costly expression into the several places that use it.
+    """
+    df = df.withColumn("_code", parse_int32("value"))
+    n = F.col("_code")
     even = F.coalesce(F.pmod(n, F.lit(2)) == 0, F.lit(False))
     doubled = wrap_int32(n.cast("bigint") * 2).cast("string")
     tripled = wrap_int32(n.cast("bigint") * 3).cast("string")

@@ -150,13 +150,13 @@ def test_headers_last_and_count(spark):
     ],
 )
 def test_json_purchase_decoding(spark, text, ok, fields):
-    got_ok, got = json_object_fields("v", {"purchaseId": "string", "productId": "string", "qty": "int"})
-    row = spark.createDataFrame([(text,)], "v string").select(got_ok.alias("ok"), got.alias("p")).first()
-    assert row.ok is ok
+    decoded = json_object_fields("v", {"purchaseId": "string", "productId": "string", "qty": "int"})
+    p = spark.createDataFrame([(text,)], "v string").select(decoded.alias("p")).first().p
+    assert p.ok is ok
     if ok:
-        assert (row.p.purchaseId, row.p.productId, row.p.qty) == fields
+        assert (p.purchaseId, p.productId, p.qty) == fields
     else:
-        assert row.p is None
+        assert (p.purchaseId, p.productId, p.qty) == (None, None, None)
 
 
 @pytest.mark.parametrize(
