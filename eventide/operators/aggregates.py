@@ -104,22 +104,53 @@ def fold_concat_changes(
     key: str = "key",
     value: str = "value",
     order: str = "log_offset",
+    block_size: int = 1 << 16,
 ) -> DataFrame:
     """Every intermediate folded string, one row per record.
 
-    The output of a key with n records holds n strings of growing length,
-    O(n^2) text in total, so each key's running list is built with one window.
+    Row ``i`` of a key holds the plain join ``F_i`` of its first ``i`` values
+    with ``min(i, e)`` leading separators cut, ``e`` being the key's number of
+    leading empty values. ``F_i`` is assembled per block of log positions:
+    the join of all earlier blocks (one row per block, carried by a window
+    over the block table) plus the running join inside the row's own block,
+    so no window partition holds more than one block. The output of a key
+    with n records is O(n^2) text by definition.
     """
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    with_list = df.withColumn("_vals", F.collect_list(value).over(w))
-    first_ne = F.array_position(F.transform("_vals", lambda v: v != F.lit("")), True)
+    blk = offset_block(order, block_size)
+    staged = df.withColumn("_blk", blk)
+    w_in = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = staged.withColumn("_run", F.collect_list(value).over(w_in)).withColumn("_i_in", F.size("_run"))
+
+    # One row per (key, block): the block's values in order and its size.
+    items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    blocks = staged.groupBy(key, "_blk").agg(items.alias("_items"))
+    blocks = blocks.select(key, "_blk", F.size("_items").alias("_n"), F.transform("_items", lambda x: x["v"]).alias("_vals"))
+    w_before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.flatten(F.collect_list("_vals").over(w_before))
+    carried = blocks.select(
+        F.col(key).alias("_k"),
+        F.col("_blk").alias("_b"),
+        F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_rows_before"),
+        *[F.array_join(earlier, sep).alias(f"_pre_{name}") for name, sep in separators.items()],
+    )
+    leading = staged.groupBy(key).agg(
+        F.min(F.when(F.col(value) != F.lit(""), F.col(order))).alias("_first_ne"),
+    )
+    empties = staged.join(leading, key).groupBy(F.col(key).alias("_lk")).agg(
+        F.count(F.when(F.col("_first_ne").isNull() | (F.col(order) < F.col("_first_ne")), 1)).alias("_lead")
+    )
+    joined = rows.join(carried, (F.col(key).eqNullSafe(F.col("_k"))) & (F.col("_blk") == F.col("_b")), "left").join(
+        empties, F.col(key).eqNullSafe(F.col("_lk")), "left"
+    )
+    i = F.col("_rows_before") + F.col("_i_in")
+    cut = F.least(i, F.col("_lead"))
     cols = [F.col(c) for c in df.columns]
     for name, sep in separators.items():
-        tail = F.when(first_ne == 0, F.lit("")).otherwise(
-            F.array_join(F.slice("_vals", first_ne.cast("int"), F.size("_vals")), sep)
-        )
-        cols.append(tail.alias(name))
-    return with_list.select(*cols)
+        before = F.col(f"_pre_{name}")
+        inside = F.array_join("_run", sep)
+        full = F.when(F.col("_rows_before") > 0, F.concat(before, F.lit(sep), inside)).otherwise(inside)
+        cols.append(_cut_separators(full, cut, sep).alias(name))
+    return joined.select(*cols)
 
 
 def latest_value_view(

@@ -250,3 +250,19 @@ def test_blocked_scan_equals_sequential_scan(spark, data, block, descending):
     blk = F.floor(F.col("o") / F.lit(block))
     got = {(r.g, r.o): (r.sum_ex, r.sum_in, r.max_ex, r.max_in) for r in prefix_scan(df, ["g"], ["o"], specs, block=blk, descending=descending).collect()}
     assert got == _scan_reference(rows, descending)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    values=st.lists(st.sampled_from(["", "a", ",", "b,", "", "x|y"]), min_size=1, max_size=25),
+    block=st.integers(1, 6),
+)
+def test_blocked_fold_changes_equal_sequential_fold(spark, values, block):
+    rows = [("t", 0, i, "k", v, datetime.fromtimestamp(i, timezone.utc)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = [r.reduced for r in fold_concat_changes(df, {"reduced": ","}, block_size=block).orderBy("log_offset").collect()]
+    expected, acc = [], None
+    for v in values:
+        acc = v if acc is None or acc == "" else acc + "," + v
+        expected.append(acc)
+    assert got == expected
