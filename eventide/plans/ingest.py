@@ -11,7 +11,7 @@ input adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.sinks.storage import job_folder
@@ -48,7 +48,14 @@ def all_exports(spark: SparkSession, base_dir: str, tables=TOPIC_EXPORTS) -> Dat
 
 
 def validate_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean records, quarantined rows with a ``reason`` column)."""
+    """(clean records, quarantined rows with a ``reason`` column).
+
+    One exchange on the record id brings all copies of a record together.
+    Within each id, copies conflict when the smallest and largest payload
+    differ; removing identical copies and splitting off conflicts then need
+    no further shuffle. Record ids are near-unique, so the exchange is not
+    skewed by busy keys.
+    """
     headers_ok = F.coalesce(F.forall("headers", lambda h: h["key"].isNotNull()), F.lit(True))
     valid = (
         F.col("log_offset").isNotNull()
@@ -58,22 +65,31 @@ def validate_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         & headers_ok
     )
     staged = raw.withColumn("_valid", valid)
-    good = staged.where("_valid").drop("_valid")
+    good = staged.where("_valid").drop("_valid").repartition(*RECORD_KEY)
     payload = F.struct("key", "value", "ts", "headers")
-    groups = good.groupBy(*RECORD_KEY).agg(F.min(payload).alias("_lo"), F.max(payload).alias("_hi"))
-    consistent = groups.where(F.col("_lo").eqNullSafe(F.col("_hi")))
-    records = consistent.select(*RECORD_KEY, "_lo.key", "_lo.value", "_lo.ts")
-    conflicting = groups.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*RECORD_KEY)
-    conflict_rows = good.join(conflicting, list(RECORD_KEY), "left_semi").withColumn("reason", F.lit("conflicting copies"))
+    same_id = Window.partitionBy(*RECORD_KEY)
+    marked = good.withColumn("_conflict", ~F.min(payload).over(same_id).eqNullSafe(F.max(payload).over(same_id)))
+    records = marked.where(~F.col("_conflict")).select(*RECORD_COLUMNS).distinct()
+    conflict_rows = marked.where("_conflict").drop("_conflict").withColumn("reason", F.lit("conflicting copies"))
     invalid_rows = staged.where(~F.col("_valid")).drop("_valid").withColumn("reason", F.lit("invalid envelope"))
     quarantine = invalid_rows.unionByName(conflict_rows)
-    return records.select(*RECORD_COLUMNS), quarantine
+    return records, quarantine
 
 
 def write_ingest(records: DataFrame, quarantine: DataFrame, folder: str) -> None:
-    """Replace the record table (partitioned by topic) and the quarantine table."""
-    records.write.mode("overwrite").partitionBy("topic").parquet(f"{folder}/records")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    """Replace the record table and the quarantine table in one write.
+
+    Both go to one output partitioned by ``output`` (``records`` or
+    ``quarantine``) and by ``topic``, so the validation runs once and the two
+    tables are committed together.
+    """
+    tagged = records.withColumn("headers", F.lit(None).cast(HEADER_TYPE)).withColumn("reason", F.lit(None).cast("string"))
+    both = tagged.withColumn("output", F.lit("records")).unionByName(quarantine.withColumn("output", F.lit("quarantine")))
+    both.write.mode("overwrite").partitionBy("output", "topic").parquet(folder)
+
+
+def read_ingested(spark: SparkSession, folder: str, output: str = "records") -> DataFrame:
+    return spark.read.option("basePath", folder).parquet(f"{folder}/output={output}")
 
 
 def ingest_topic_exports(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -81,8 +97,7 @@ def ingest_topic_exports(spark: SparkSession, base_dir: str, folder: str | None
     folder = folder or job_folder(spark, "ingest_topic_exports", base_dir)
     records, quarantine = validate_records(all_exports(spark, base_dir))
     write_ingest(records, quarantine, folder)
-    stored = spark.read.parquet(f"{folder}/records")
-    return stored.select(*RECORD_COLUMNS)
+    return read_ingested(spark, folder).select(*RECORD_COLUMNS)
 
 
 INGEST_TOPIC_EXPORTS_SQL = "WITH u AS (" + "\nUNION ALL\n".join(
