@@ -27,16 +27,29 @@ def with_stream_time(
     advances: Column | None = None,
     name: str = "stream_time",
     block_size: int = 1 << 20,
+    drop_replays: bool = False,
 ) -> DataFrame:
     """Add ``name``: max ``ts`` of earlier-arrived records (null for the first).
 
     ``advances`` limits which records move the clock (all by default). A log
     partition is serial by nature, so the running maximum is computed in
     blocks of ``block_size`` positions and the blocks are stitched together.
+
+    With ``drop_replays`` the input may still hold consumer replays (whole-row
+    copies); they are removed inside the same exchange that groups the
+    blocks, since copies share their position, which saves a separate
+    shuffle of all rows.
     """
+    if drop_replays:
+        df = df.withColumn("_st_block", offset_block(order, block_size))
+        df = df.repartition(*partition, "_st_block").distinct()
+        block = F.col("_st_block")
+    else:
+        block = offset_block(order, block_size)
     clock = F.col(ts) if advances is None else F.when(advances, F.col(ts))
     spec = ScanSpec(name, "max", clock, inclusive=False)
-    return prefix_scan(df, partition, [order], [spec], block=offset_block(order, block_size))
+    out = prefix_scan(df, partition, [order], [spec], block=block)
+    return out.drop("_st_block") if drop_replays else out
 
 
 def partition_high_water(

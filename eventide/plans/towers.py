@@ -22,7 +22,7 @@ from eventide.operators.windows import (
     ms_to_ts,
     window_changes,
 )
-from eventide.sources.topics import read_records
+from eventide.sources.topics import read_records, read_topic_export, table_path
 
 TABLE = "sensor_readings"
 
@@ -32,20 +32,31 @@ def pings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_records(spark, base_dir, TABLE, columns=["key", "value", "ts"]).where(F.col("key").isNotNull())
 
 
+def raw_pings(spark: SparkSession, base_dir: str, columns=("key", "ts")) -> DataFrame:
+    """Ping rows with a tower id, replays still in; for jobs that drop them during the stream-time scan."""
+    df = read_topic_export(spark, table_path(base_dir, TABLE)).where(F.col("key").isNotNull())
+    return df.select("topic", "partition_id", "log_offset", *columns)
+
+
+def clocked_pings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct pings with their partition's stream time; one shuffle does both."""
+    return with_stream_time(raw_pings(spark, base_dir), drop_replays=True)
+
+
 def _out_key(key: str, start_ms: str) -> F.Column:
     return F.concat(F.col(key), F.lit("@"), F.col(start_ms).cast("string"))
 
 
-def tumbling_count_changes(df: DataFrame, size_ms: int, grace_ms: int = 0) -> DataFrame:
-    """Per admitted record: the (tower, window) count after it."""
-    staged = assign_tumbling(with_stream_time(df), size_ms)
+def tumbling_count_changes(clocked: DataFrame, size_ms: int, grace_ms: int = 0) -> DataFrame:
+    """Per admitted record: the (tower, window) count after it (input carries ``stream_time``)."""
+    staged = assign_tumbling(clocked, size_ms)
     kept = staged.where(admitted("window_start_ms", size_ms, grace_ms))
     return window_changes(kept)
 
 
 def count_pings_tumbling(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
     """Count pings per tower in epoch-aligned windows, emitting the count after every ping."""
-    changes = tumbling_count_changes(pings(spark, base_dir), size_ms)
+    changes = tumbling_count_changes(clocked_pings(spark, base_dir), size_ms)
     return changes.select(
         "log_offset",
         "key",
@@ -59,7 +70,7 @@ def count_pings_hopping(
     spark: SparkSession, base_dir: str, size_ms: int = 60_000, step_ms: int = 30_000
 ) -> DataFrame:
     """Count pings per tower in overlapping windows, one update per (ping, open window)."""
-    staged = assign_hopping(with_stream_time(pings(spark, base_dir)), size_ms, step_ms)
+    staged = assign_hopping(clocked_pings(spark, base_dir), size_ms, step_ms)
     kept = staged.where(admitted("window_start_ms", size_ms, 0))
     return window_changes(kept).select(
         "log_offset",
@@ -70,8 +81,10 @@ def count_pings_hopping(
     )
 
 
-def final_counts(df: DataFrame, size_ms: int, grace_ms: int) -> DataFrame:
-    staged = assign_tumbling(with_stream_time(df), size_ms)
+def final_counts(df: DataFrame, size_ms: int, grace_ms: int, drop_replays: bool = False) -> DataFrame:
+    """Final counts of closed windows. ``df`` may hold replays when ``drop_replays`` is set;
+    they do not change the partition high-water marks, which are maxima."""
+    staged = assign_tumbling(with_stream_time(df, drop_replays=drop_replays), size_ms)
     kept = staged.where(admitted("window_start_ms", size_ms, grace_ms))
     closed = final_window_counts(kept, df, size_ms, grace_ms)
     return closed.select("key", ms_to_ts(F.col("window_start_ms")).alias("window_start"), "count")
@@ -79,20 +92,20 @@ def final_counts(df: DataFrame, size_ms: int, grace_ms: int) -> DataFrame:
 
 def final_ping_counts(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
     """One final count per tower window, emitted once stream time reaches the window end."""
-    return final_counts(pings(spark, base_dir), size_ms, 0)
+    return final_counts(raw_pings(spark, base_dir), size_ms, 0, drop_replays=True)
 
 
 def ping_windows_with_grace(
     spark: SparkSession, base_dir: str, size_ms: int = 5000, grace_ms: int = 5000
 ) -> DataFrame:
     """Final window counts that still accept late pings for ``grace_ms`` after the end."""
-    return final_counts(pings(spark, base_dir), size_ms, grace_ms)
+    return final_counts(raw_pings(spark, base_dir), size_ms, grace_ms, drop_replays=True)
 
 
 def early_final_ping_counts(spark: SparkSession, base_dir: str, size_ms: int = 60_000) -> DataFrame:
     """Early updates and final results of one per-tower windowed count, tagged by phase."""
-    df = pings(spark, base_dir)
-    staged = assign_tumbling(with_stream_time(df), size_ms)
+    df = raw_pings(spark, base_dir)
+    staged = assign_tumbling(with_stream_time(df, drop_replays=True), size_ms)
     kept = staged.where(admitted("window_start_ms", size_ms, 0))
     early = window_changes(kept).select(
         F.lit("early").alias("phase"),
@@ -111,13 +124,13 @@ def early_final_ping_counts(spark: SparkSession, base_dir: str, size_ms: int = 6
     return early.unionByName(final)
 
 
-def _late_flags(df: DataFrame, size_ms: int) -> DataFrame:
-    return assign_tumbling(with_stream_time(df), size_ms)
+def _late_flags(spark: SparkSession, base_dir: str, size_ms: int) -> DataFrame:
+    return assign_tumbling(clocked_pings(spark, base_dir), size_ms)
 
 
 def late_ping_rows(spark: SparkSession, base_dir: str, size_ms: int = 60_000) -> DataFrame:
     """Label every ping admitted or late for its window under no grace."""
-    staged = _late_flags(pings(spark, base_dir), size_ms)
+    staged = _late_flags(spark, base_dir, size_ms)
     return staged.select(
         "log_offset",
         "key",
@@ -131,7 +144,7 @@ def late_pings_per_window(
     spark: SparkSession, base_dir: str, size_ms: int = 60_000, grace_ms: int = 5000
 ) -> DataFrame:
     """Per tower window: records, late without grace, late with ``grace_ms`` of grace."""
-    staged = _late_flags(pings(spark, base_dir), size_ms)
+    staged = _late_flags(spark, base_dir, size_ms)
     late0 = ~admitted("window_start_ms", size_ms, 0)
     late_g = ~admitted("window_start_ms", size_ms, grace_ms)
     return staged.groupBy("key", "window_start_ms").agg(

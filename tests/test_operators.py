@@ -46,7 +46,7 @@ def _write_table(spark, df, folder, name):
 
 def test_tumbling_changes(spark):
     df = events(spark, [("k", "x", 0), ("k", "y", 1000), ("k", "z", 6000)])
-    got = [r["count"] for r in tumbling_count_changes(df, 5000).orderBy("log_offset").collect()]
+    got = [r["count"] for r in tumbling_count_changes(with_stream_time(df), 5000).orderBy("log_offset").collect()]
     assert got == [1, 2, 1]
 
 
