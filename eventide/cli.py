@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from eventide.plans import ads, catalog, clicks, devices, ingest, logs, loyalty, payments, preferences, rides, towers
+from eventide.plans import ads, catalog, clicks, devices, ingest, logs, loyalty, payments, preferences, profiles, rides, towers
 
-MODULES = (towers, clicks, payments, catalog, ads, loyalty, rides, preferences, logs, devices, ingest)
+MODULES = (towers, clicks, payments, catalog, ads, loyalty, rides, preferences, logs, devices, ingest, profiles)
 
 # Output column to partition by, for jobs whose rows go to named destinations.
 DESTINATION_COLUMNS = {

@@ -15,7 +15,8 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from eventide.plans import clicks, devices, logs, payments, preferences, towers
+from eventide.plans import clicks, devices, logs, payments, preferences, profiles, towers
+from eventide.plans.ingest import TOPIC_EXPORTS
 
 FOLDERS = ["small_dir", "odd_dir"]
 
@@ -208,3 +209,24 @@ def test_approx_reading_quantiles_rank_bound(spark, request, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_lateness_profile_model(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    expected = {}
+    for table in TOPIC_EXPORTS:
+        df = _records(base, table).sort_values("log_offset")
+        for (topic, part), g in df.groupby(["topic", "partition_id"]):
+            clock, behind = None, []
+            for ts in g.ts:
+                ms = int(pd.Timestamp(ts).value // 1_000_000)
+                if clock is not None and clock - ms > 0:
+                    behind.append(clock - ms)
+                clock = ms if clock is None else max(clock, ms)
+            expected[(table, topic, int(part))] = (len(g), len(behind), max(behind) if behind else None)
+    got = {
+        (r.source_table, r.topic, r.partition_id): (r.records, r.behind_stream_time, r.max_behind_ms)
+        for r in profiles.lateness_profile(spark, base).collect()
+    }
+    assert got == expected

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import ads, catalog, clicks, ingest, logs, loyalty, payments, preferences, rides, towers
+from eventide.plans import ads, catalog, clicks, ingest, logs, loyalty, payments, preferences, profiles, rides, towers
 from helpers import oracle_rows, spark_rows
 
-MODULES = (ads, catalog, clicks, ingest, logs, loyalty, payments, preferences, rides, towers)
+MODULES = (ads, catalog, clicks, ingest, logs, loyalty, payments, preferences, profiles, rides, towers)
 
 
 def _cases():
