@@ -266,3 +266,36 @@ def test_blocked_fold_changes_equal_sequential_fold(spark, values, block):
         acc = v if acc is None or acc == "" else acc + "," + v
         expected.append(acc)
     assert got == expected
+
+
+def _sequential_dedup(rows, window_ms):
+    anchors, out = {}, []
+    for i, (k, v, ms) in enumerate(rows):
+        if k is None:
+            continue
+        a = anchors.get(k)
+        if a is None or ms - a > window_ms:
+            anchors[k] = ms
+            out.append((k, i, v, ms))
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    data=st.lists(
+        st.tuples(st.sampled_from(["h", "h", "h", "a", "b", None]), st.integers(0, 60)),
+        min_size=1,
+        max_size=80,
+    ),
+    block=st.integers(1, 12),
+    window=st.integers(1, 15),
+)
+def test_blocked_dedup_equals_sequential_rule(spark, data, block, window):
+    """Out-of-order times, a hot key, tiny blocks: the block passes give the sequential result."""
+    rows = [(k, f"v{i}", t * 1000) for i, (k, t) in enumerate(data)]
+    df = events(spark, rows)
+    got = sorted(
+        (r.key, r.log_offset, r.value, int(r.ts.timestamp() * 1000))
+        for r in accepted_records(df, window * 1000, block_size=block).collect()
+    )
+    assert got == sorted(_sequential_dedup(rows, window * 1000))
