@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.payloads import to_json_keep_nulls
 from eventide.functions.text import percent_decode, split_drop_trailing
-from eventide.operators.aggregates import latest_value_view
+from eventide.operators.aggregates import latest_value_view, running_count
+from eventide.sinks.storage import read_latest, write_version
 from eventide.sources.topics import read_records, read_view_requests, table_path
 
 TABLE = "pref_updates"
@@ -37,6 +38,28 @@ def materialize_preference_views(spark: SparkSession, base_dir: str) -> DataFram
     return preference_views(preference_updates(spark, base_dir))
 
 
+def publish_preference_views(spark: SparkSession, base_dir: str, folder: str) -> dict[str, str]:
+    """Store the values view, the counts view and the count changelog as named tables.
+
+    Each is written as a new committed version below ``folder`` (``values``,
+    ``counts``, ``count_changelog``), so readers always see a complete table
+    and a rerun over the same input replaces rather than adds. Returns the
+    table folders.
+    """
+    updates = preference_updates(spark, base_dir)
+    views = preference_views(updates)
+    tables = {
+        "values": views.select("key", "latest_value", "last_offset"),
+        "counts": views.select("key", "update_count"),
+        "count_changelog": running_count(updates).select(
+            "log_offset", "key", F.col("count").cast("string").alias("value")
+        ),
+    }
+    for name, df in tables.items():
+        write_version(df, f"{folder}/{name}")
+    return {name: f"{folder}/{name}" for name in tables}
+
+
 def theme_of(value: str | F.Column) -> F.Column:
     """Value of the last ``theme`` setting in ``name=value;…`` text; null if none.
 
@@ -99,6 +122,13 @@ def lookup_preference_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return answers.select("request_id", "key", "status", "count")
 
 
+def lookup_counts_from(spark: SparkSession, requests_path: str, counts_view_dir: str) -> DataFrame:
+    """Answer a request log from a stored counts view (see :func:`publish_preference_views`)."""
+    requests = read_view_requests(spark, requests_path)
+    answers = answer_count_requests(requests, read_latest(spark, counts_view_dir))
+    return answers.select("request_id", "key", "status", "count")
+
+
 def view_lookup_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per calling client: requests, not found, bad requests, hits and zero answers."""
     requests = read_view_requests(spark, table_path(base_dir, REQUESTS_TABLE))

@@ -230,3 +230,11 @@ def test_lateness_profile_model(spark, request, folder):
         for r in profiles.lateness_profile(spark, base).collect()
     }
     assert got == expected
+
+
+def test_published_views_answer_lookups_like_the_live_view(spark, small_dir, scratch):
+    tables = preferences.publish_preference_views(spark, small_dir, scratch)
+    preferences.publish_preference_views(spark, small_dir, scratch)
+    from_store = preferences.lookup_counts_from(spark, f"{small_dir}/view_requests.parquet", tables["counts"])
+    live = preferences.lookup_preference_counts(spark, small_dir)
+    assert sorted(map(tuple, from_store.collect()), key=str) == sorted(map(tuple, live.collect()), key=str)
