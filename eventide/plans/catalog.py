@@ -251,7 +251,7 @@ def write_outbox(rows: DataFrame, output_dir: str) -> None:
     rows.write.mode("overwrite").partitionBy("destination").parquet(output_dir)
 
 
-# Reference SQL (DuckDB) for the exactly stated order and catalog jobs.
+# Oracle SQL (DuckDB) for the exactly stated order and catalog jobs.
 _PRODUCTS = "(SELECT DISTINCT topic, partition_id, log_offset, key, value, ts FROM product_changes WHERE key IS NOT NULL)"
 _CATALOG_CTE = f"""
 WITH cat AS (SELECT key, arg_max({{'v': value}}, log_offset).v AS name, max(log_offset) AS last_offset,

@@ -144,7 +144,7 @@ def approx_distinct_users_hourly(spark: SparkSession, base_dir: str, lg_config_k
     return staged.groupBy(hour.alias("hour")).agg(distinct_estimate(F.col("user"), lg_config_k).alias("users_estimate"))
 
 
-# Reference SQL (DuckDB) for the exactly stated click jobs.
+# Oracle SQL (DuckDB) for the exactly stated click jobs.
 _USERS_CTE = """
 WITH r AS (SELECT DISTINCT topic, partition_id, log_offset, key, value, ts FROM click_stream),
 p AS (SELECT *, string_split(rtrim(value, ':'), ':') AS parts FROM r WHERE value IS NOT NULL),

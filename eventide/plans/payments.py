@@ -300,7 +300,7 @@ def stateful_transform_user_function(spark: SparkSession, base_dir: str) -> Data
     return run_keyed_steps(staged, delivery_trace_step(), "key", ["log_offset"])
 
 
-# Reference SQL (DuckDB) for the exactly stated payment jobs.
+# Oracle SQL (DuckDB) for the exactly stated payment jobs.
 _DISTINCT = "SELECT DISTINCT topic, partition_id, log_offset, key, value, ts FROM payment_msgs"
 _DEST = """CASE WHEN value IS NULL OR starts_with(value, 'fail:') THEN 'dlq'
      WHEN starts_with(value, 'retry2:') THEN 'retry-2'

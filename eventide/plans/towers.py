@@ -215,7 +215,7 @@ def approx_reading_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     )
 
 
-# Reference SQL (DuckDB) stating each job's result over the raw export, used by
+# Oracle SQL (DuckDB) stating each job's result over the raw export, used by
 # the tests as an independent oracle. Stream time is the running maximum of
 # earlier-arrived timestamps in the log partition.
 _PINGS_CTE = """

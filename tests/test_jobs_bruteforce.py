@@ -1,4 +1,4 @@
-"""Jobs without reference SQL checked against plain-Python models of their rules.
+"""Jobs without oracle SQL checked against plain-Python models of their rules.
 
 The models read the exported tables with pandas, drop consumer replays and
 apply the rules record by record, the way a single-threaded consumer would.

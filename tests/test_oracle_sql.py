@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns exactly what the SQL states.
+"""Every job that has oracle SQL beside it returns exactly what the SQL states.
 
 Each job runs on the small tables and on the odd tables (nulls, repeated rows,
 repeated keys) and is compared, order-free, with DuckDB running the SQL.
@@ -32,7 +32,7 @@ def test_every_sql_has_a_job():
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("module,job,sql", CASES)
-def test_job_matches_reference_sql(spark, request, folder, module, job, sql):
+def test_job_matches_oracle_sql(spark, request, folder, module, job, sql):
     base = request.getfixturevalue(folder)
     columns, got = spark_rows(getattr(module, job)(spark, base))
     expected = oracle_rows(base, sql, columns)
