@@ -95,6 +95,9 @@ def main(argv: list[str] | None = None) -> int:
     result = jobs[args.job](spark, args.input)
     if args.job in KEYED_OUTPUTS:
         result = result.repartition(KEYED_OUTPUTS[args.job])
+    if args.job in DESTINATION_COLUMNS:
+        # Few large files per destination, with skewed destinations split.
+        result = result.hint("rebalance", DESTINATION_COLUMNS[args.job])
     writer = result.write.mode(args.mode)
     if args.job in DESTINATION_COLUMNS:
         writer = writer.partitionBy(DESTINATION_COLUMNS[args.job])

@@ -248,7 +248,7 @@ def write_outbox(rows: DataFrame, output_dir: str) -> None:
     Readers must load ``output_dir`` itself (not one destination folder) so
     that they see committed output only.
     """
-    rows.write.mode("overwrite").partitionBy("destination").parquet(output_dir)
+    rows.hint("rebalance", "destination").write.mode("overwrite").partitionBy("destination").parquet(output_dir)
 
 
 # Oracle SQL (DuckDB) for the exactly stated order and catalog jobs.

@@ -81,11 +81,14 @@ def write_ingest(records: DataFrame, quarantine: DataFrame, folder: str) -> None
 
     Both go to one output partitioned by ``output`` (``records`` or
     ``quarantine``) and by ``topic``, so the validation runs once and the two
-    tables are committed together.
+    tables are committed together. The ``rebalance`` hint lets adaptive
+    execution size the output partitions by topic (splitting large topics,
+    merging small ones), so each topic is written as a few large files
+    rather than one small file per task.
     """
     tagged = records.withColumn("headers", F.lit(None).cast(HEADER_TYPE)).withColumn("reason", F.lit(None).cast("string"))
     both = tagged.withColumn("output", F.lit("records")).unionByName(quarantine.withColumn("output", F.lit("quarantine")))
-    both.write.mode("overwrite").partitionBy("output", "topic").parquet(folder)
+    both.hint("rebalance", "output", "topic").write.mode("overwrite").partitionBy("output", "topic").parquet(folder)
 
 
 def read_ingested(spark: SparkSession, folder: str, output: str = "records") -> DataFrame:
