@@ -93,6 +93,20 @@ def final_window_counts(
     one row per log partition.
     """
     counts = admitted_rows.groupBy(*partition, key, window_start_ms).agg(F.count(F.lit(1)).alias("count"))
+    return closed_windows(counts, all_rows, size_ms, grace_ms, key, window_start_ms, partition, ts)
+
+
+def closed_windows(
+    counts: DataFrame,
+    all_rows: DataFrame,
+    size_ms: int,
+    grace_ms: int = 0,
+    key: str = "key",
+    window_start_ms: str = "window_start_ms",
+    partition: Sequence[str] = DEFAULT_PARTITION,
+    ts: str = "ts",
+) -> DataFrame:
+    """Keep the per-window ``counts`` whose partition high-water mark reached end + grace."""
     high = partition_high_water(all_rows, partition, ts).withColumn("_hw_ms", epoch_ms("high_water"))
     closed = counts.join(high, list(partition), "inner").where(
         F.col(window_start_ms) + F.lit(size_ms + grace_ms) <= F.col("_hw_ms")

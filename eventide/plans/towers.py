@@ -18,6 +18,7 @@ from eventide.operators.windows import (
     admitted,
     assign_hopping,
     assign_tumbling,
+    closed_windows,
     final_window_counts,
     ms_to_ts,
     window_changes,
@@ -107,14 +108,18 @@ def early_final_ping_counts(spark: SparkSession, base_dir: str, size_ms: int = 6
     df = raw_pings(spark, base_dir)
     staged = assign_tumbling(with_stream_time(df, drop_replays=True), size_ms)
     kept = staged.where(admitted("window_start_ms", size_ms, 0))
-    early = window_changes(kept).select(
+    changes = window_changes(kept)
+    early = changes.select(
         F.lit("early").alias("phase"),
         "key",
         ms_to_ts(F.col("window_start_ms")).alias("window_start"),
         "count",
         "log_offset",
     )
-    final = final_window_counts(kept, df, size_ms, 0).select(
+    # A window's final count is its last running count; the changes are
+    # already partitioned by (key, window), so this needs no new shuffle.
+    per_window = changes.groupBy("topic", "partition_id", "key", "window_start_ms").agg(F.max("count").alias("count"))
+    final = closed_windows(per_window, df, size_ms, 0).select(
         F.lit("final").alias("phase"),
         "key",
         ms_to_ts(F.col("window_start_ms")).alias("window_start"),
