@@ -190,7 +190,7 @@ def tower_silence_gaps(spark: SparkSession, base_dir: str, silence_ms: int = 300
     """Every silence longer than ``silence_ms`` between consecutive pings of a tower.
 
     The previous ping time is a running maximum in event-time order, blocked
-    by the hour so the busiest tower is spread over many tasks.
+    by the minute so the busiest tower is spread over many tasks.
     """
     df = pings(spark, base_dir).select("key", "ts", "log_offset")
     scanned = prefix_scan(
@@ -198,7 +198,7 @@ def tower_silence_gaps(spark: SparkSession, base_dir: str, silence_ms: int = 300
         ["key"],
         ["ts", "log_offset"],
         [ScanSpec("last_ping", "max", F.col("ts"), inclusive=False)],
-        block=time_block("ts", 3_600_000),
+        block=time_block("ts", 60_000),
     )
     gap = F.unix_millis("ts") - F.unix_millis("last_ping")
     return scanned.where(gap > silence_ms).select(

@@ -299,3 +299,29 @@ def test_blocked_dedup_equals_sequential_rule(spark, data, block, window):
         for r in accepted_records(df, window * 1000, block_size=block).collect()
     )
     assert got == sorted(_sequential_dedup(rows, window * 1000))
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    data=st.lists(st.tuples(st.sampled_from(["u0", "u0", "u1", "u2"]), st.integers(0, 40)), min_size=1, max_size=60),
+    block_ms=st.sampled_from([1000, 3000, 7000]),
+)
+def test_blocked_sessions_equal_sequential_sessions(spark, data, block_ms):
+    """Sessions with a 5 s gap, taken in (time, arrival) order, over tiny time blocks."""
+    rows = [(k, "v", t * 1000) for k, t in data]
+    df = events(spark, rows)
+    got = {
+        r.log_offset: (int(r.session_start.timestamp() * 1000), r.session_count)
+        for r in sessionize(df, block_ms=block_ms).collect()
+    }
+    expected = {}
+    for key in {k for k, _ in data}:
+        items = sorted((ms, i) for i, (k, _v, ms) in enumerate(rows) if k == key)
+        start, prev, n = None, None, 0
+        for ms, i in items:
+            if prev is None or ms - prev > 5000:
+                start, n = ms, 0
+            n += 1
+            prev = ms
+            expected[i] = (start, n)
+    assert got == expected
