@@ -325,3 +325,63 @@ def test_blocked_sessions_equal_sequential_sessions(spark, data, block_ms):
             prev = ms
             expected[i] = (start, n)
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    stream=st.lists(st.tuples(st.sampled_from(["k", "j"]), st.integers(0, 20)), min_size=1, max_size=25),
+    table=st.lists(
+        st.tuples(st.sampled_from(["k", "j"]), st.sampled_from(["T1", "T2", None]), st.integers(0, 20)), max_size=25
+    ),
+    block_ms=st.sampled_from([1000, 4000]),
+)
+def test_asof_lookup_equals_sequential_model(spark, stream, table, block_ms):
+    """Table rows apply before stream rows of equal time; a null value deletes."""
+    s_rows = [(k, f"S{i}", t * 1000) for i, (k, t) in enumerate(stream)]
+    t_rows = [(k, v, t * 1000) for k, v, t in table]
+    s_df = events(spark, s_rows)
+    t_df = events(spark, t_rows, start=1000) if t_rows else spark.createDataFrame([], SCHEMA)
+    got = {r.value: r.table_value for r in asof_lookup(s_df, t_df, block_ms=block_ms).collect()}
+    seq = sorted(
+        [(ms, 0, 1000 + i, k, v) for i, (k, v, ms) in enumerate(t_rows)]
+        + [(ms, 1, i, k, v) for i, (k, v, ms) in enumerate(s_rows)]
+    )
+    state, expected = {}, {}
+    for _ms, side, _o, k, v in seq:
+        if side == 0:
+            state[k] = v
+        else:
+            expected[v] = state.get(k)
+    assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    changes=st.lists(
+        st.tuples(st.sampled_from(["members", "tiers"]), st.sampled_from(["A", "B", None]), st.integers(0, 10)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_table_join_changelog_equals_sequential_model(spark, changes):
+    data = [("k", v, t * 1000) for _topic, v, t in changes]
+    rows = None
+    for i, ((topic, _v, _t), row) in enumerate(zip(changes, data)):
+        one = events(spark, [row], topic=topic, start=i)
+        rows = one if rows is None else rows.unionByName(one)
+    got = {r.log_offset: r.joined for r in table_join_changelog(rows, "members", "tiers", block_ms=3000).collect()}
+    order = sorted(range(len(changes)), key=lambda i: (changes[i][2], i, changes[i][0]))
+    left = right = None
+    expected = {}
+    for i in order:
+        topic, v, _t = changes[i]
+        both_before = left is not None and right is not None
+        if topic == "members":
+            left = v
+        else:
+            right = v
+        if left is not None and right is not None:
+            expected[i] = f"{left}|{right}"
+        elif both_before:
+            expected[i] = None
+    assert got == expected
