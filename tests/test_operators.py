@@ -385,3 +385,21 @@ def test_table_join_changelog_equals_sequential_model(spark, changes):
         elif both_before:
             expected[i] = None
     assert got == expected
+
+
+@settings(max_examples=25, deadline=None)
+@given(times=st.lists(st.integers(0, 60), min_size=1, max_size=30))
+def test_session_step_merges_like_a_session_list(times):
+    """Arrival-order session merging against a plain list of sessions."""
+    step = session_step(5000)
+    working = step.load(None)
+    sessions = []
+    for i, t in enumerate(times):
+        ms = t * 1000
+        working, out = step.step("k", working, (i, ms))
+        touched = [s for s in sessions if s[0] - 5000 <= ms <= s[1] + 5000]
+        rest = [s for s in sessions if s not in touched]
+        merged = (min([ms] + [s[0] for s in touched]), max([ms] + [s[1] for s in touched]), 1 + sum(s[2] for s in touched))
+        sessions = sorted(rest + [merged])
+        assert out == [(i, "k", merged[0], merged[1], merged[2])]
+        assert step.dump(working)[:3] == ([s[0] for s in sessions], [s[1] for s in sessions], [s[2] for s in sessions])
