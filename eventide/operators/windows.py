@@ -41,6 +41,16 @@ def ms_to_ts(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
+def utc_hour(ts: str | Column = "ts") -> Column:
+    """Start of the UTC hour of ``ts``, whatever the session time zone."""
+    return F.timestamp_millis(F.floor(epoch_ms(ts) / F.lit(3_600_000)) * F.lit(3_600_000))
+
+
+def utc_date(ts: str | Column = "ts") -> Column:
+    """UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_ms(ts) / F.lit(86_400_000)).cast("int"))
+
+
 def assign_tumbling(df: DataFrame, size_ms: int, ts: str = "ts", out: str = "window_start_ms") -> DataFrame:
     return df.withColumn(out, tumbling_start_ms(ts, size_ms))
 

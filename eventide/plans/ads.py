@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import interval_join
+from eventide.operators.windows import utc_hour
 from eventide.sources.topics import read_records
 
 TABLE = "ad_events"
@@ -70,7 +71,7 @@ def unattributed_clicks(spark: SparkSession, base_dir: str, band_ms: int = BAND_
     keys_with_imp = imp.select(F.col("key").alias("_ik")).distinct()
     lost = clicks.join(attributed, "click_id", "left_anti")
     labelled = lost.join(keys_with_imp, F.col("key") == F.col("_ik"), "left").select(
-        F.date_trunc("hour", "ts").alias("hour"),
+        utc_hour("ts").alias("hour"),
         F.when(F.col("_ik").isNull(), F.lit("no_impression")).otherwise(F.lit("outside_band")).alias("reason"),
     )
     return labelled.groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("clicks"))

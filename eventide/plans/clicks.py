@@ -14,7 +14,7 @@ from eventide.functions.payloads import bind_once
 from eventide.functions.text import split_drop_trailing
 from eventide.operators.sessions import session_summaries, sessionize
 from eventide.operators.sketches import distinct_estimate
-from eventide.operators.windows import assign_hopping, ms_to_ts
+from eventide.operators.windows import assign_hopping, ms_to_ts, utc_hour
 from eventide.sources.topics import read_records
 
 TABLE = "click_stream"
@@ -140,7 +140,7 @@ def visit_surge_windows(spark: SparkSession, base_dir: str, size_ms: int = 60_00
 def approx_distinct_users_hourly(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct clicking users per hour from mergeable sketches."""
     staged = split_user_page(clicks(spark, base_dir)).where("_well_formed")
-    hour = F.date_trunc("hour", "ts")
+    hour = utc_hour("ts")
     return staged.groupBy(hour.alias("hour")).agg(distinct_estimate(F.col("user"), lg_config_k).alias("users_estimate"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import ASCII_SPACE_CLASS, count_ipv4, is_blank, mask_ipv4, split_words, upper_full
+from eventide.operators.windows import utc_hour
 from eventide.sources.topics import read_records
 
 TABLE = "log_lines"
@@ -61,7 +62,7 @@ def log_level_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     df = log_records(spark, base_dir).where(F.col("value").isNotNull())
     first = F.regexp_extract(upper_full("value"), f"\\A{ASCII_SPACE_CLASS}*([^ \\t\\n\\x0B\\f\\r]*)", 1)
     level = F.when(first.isin(*LEVELS), first).otherwise(F.lit("OTHER"))
-    return df.groupBy("key", F.date_trunc("hour", "ts").alias("hour"), level.alias("level")).agg(
+    return df.groupBy("key", utc_hour("ts").alias("hour"), level.alias("level")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 

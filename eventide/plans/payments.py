@@ -17,6 +17,7 @@ from eventide.functions.payloads import header_count, last_header, set_header
 from eventide.operators.dedup import accepted_records, surviving_anchors
 from eventide.operators.routing import retry_destination
 from eventide.operators.stateful import KeyedStep, run_keyed_steps
+from eventide.operators.windows import utc_date, utc_hour
 from eventide.sinks.storage import completed, job_folder
 from eventide.sources.topics import read_records
 
@@ -45,7 +46,7 @@ def dead_letter_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly record counts per source topic and routing destination."""
     df = payment_records(spark, base_dir)
     return df.groupBy(
-        F.date_trunc("hour", "ts").alias("hour"),
+        utc_hour("ts").alias("hour"),
         F.col("topic").alias("source_topic"),
         retry_destination("value").alias("destination"),
     ).agg(F.count(F.lit(1)).alias("records"))
@@ -141,7 +142,7 @@ def accepted_charge_totals_daily(spark: SparkSession, base_dir: str, window_ms:
         .when(F.col("prefix").isin("retry1:", "retry2:"), F.lit("retry"))
         .otherwise(F.lit("charged"))
     )
-    return good.groupBy(F.to_date("ts").alias("day"), "currency", outcome.alias("outcome")).agg(
+    return good.groupBy(utc_date("ts").alias("day"), "currency", outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("charges"),
         F.sum(F.col("amount_cents").cast("decimal(38,0)")).cast("bigint").alias("total_cents"),
     )
