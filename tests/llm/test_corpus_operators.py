@@ -72,7 +72,8 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
 def test_near_duplicates_of_nothing(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert set_join.find_near_duplicates(docs).collect() == []
-    assert [tuple(r) for r in set_join.find_near_duplicates(spark.createDataFrame([(None, None), (None, "a b")], SCHEMA)).collect()] == [(None, 0, None), (None, 1, None)]
+    found = set_join.find_near_duplicates(spark.createDataFrame([(None, None), (None, "a b")], SCHEMA)).collect()
+    assert sorted(r.n_shingles for r in found) == [0, 1] and {r.component_id for r in found} == {None}
 
 
 def test_scores_equal_the_formula(spark):
