@@ -57,12 +57,14 @@ def json_object_fields(value: str | Column, fields: dict[str, str]) -> Column:
     allowed) whose listed members are absent, null or of the stated type
     (``int`` means an integer literal in the signed 32-bit range); other
     members are ignored and escapes are decoded. Typed fields are null when
-    ``ok`` is false. The text is parsed once per row.
+    ``ok`` is false.
     """
     v = col_of(value)
-    # The variant parser stops after the first value, so the text itself must
-    # open and close the object.
-    framed = v.rlike("\\A[ \\t\\n\\r]*\\{") & v.rlike("\\}[ \\t\\n\\r]*\\z")
+    # The variant parser stops after the first value. Text after the object breaks
+    # an array or an object around it, and no text fits into both but one value.
+    framed = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), v, F.lit("}"))
+    ).isNotNull()
 
     def decode(parsed: Column) -> Column:
         ok = parsed.isNotNull() & framed & F.schema_of_variant(parsed).startswith("OBJECT")

@@ -143,15 +143,16 @@ def replicated_lookup(
     table: DataFrame,
     stream_key: Column,
     table_key: str,
-    max_rows: int = 5_000_000,
+    max_bytes: int = 256 << 20,
     how: str = "left",
 ) -> DataFrame:
     """Join ``stream`` to a lookup ``table`` that is copied whole to every task.
 
-    The table is broadcast only after counting it (a small job over a small
-    table) and finding at most ``max_rows`` rows; a larger table falls back
+    The table is broadcast only after adding up its size (a small job over a
+    small table) and finding at most ``max_bytes``; a larger table falls back
     to a shuffle join on the key, which gives the same rows.
     """
-    n = table.count()
-    side = F.broadcast(table) if n <= max_rows else table
+    row_bytes = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in table.columns]
+    size = table.agg(F.sum(sum(row_bytes[1:], row_bytes[0]).cast("bigint"))).first()[0] or 0
+    side = F.broadcast(table) if size <= max_bytes else table
     return stream.join(side, stream_key == F.col(table_key), how)

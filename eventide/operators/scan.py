@@ -78,7 +78,7 @@ def prefix_scan(
     block: Column | None = None,
     descending: bool = False,
 ) -> DataFrame:
-    """Add one column per spec holding the running aggregate within ``by``.
+    """Add one column per spec holding the running aggregate within ``by``, whose columns are never null.
 
     ``order`` must be a total order within each group. ``block`` must be
     non-decreasing along ``order`` (non-increasing when ``descending``); with
@@ -127,9 +127,10 @@ def prefix_scan(
 
     cond = F.col(blk) == F.col("__scan_kb")
     for j, c in enumerate(by):
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__scan_k{j}"))
-    # Every block of ``rows`` has a summary row, so a left join keeps exactly
-    # the inner-join rows while leaving the input side's plan untouched.
+        cond = cond & (F.col(c) == F.col(f"__scan_k{j}"))
+    # Plain equality on the windows' own keys: the rows stay where they are and
+    # only the small summaries move. Rows with a null key find no summary, and
+    # the left join keeps them with what their own block says.
     joined = rows.join(carried, cond, "left")
     result_cols = [_combine(s.kind, F.col(before[i]), F.col(inner[i])).alias(s.name) for i, s in enumerate(specs)]
     keep = [c for c in df.columns if c not in {s.name for s in specs}]

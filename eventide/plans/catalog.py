@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from eventide.functions.payloads import json_object_fields
 from eventide.functions.text import upper_full
 from eventide.operators.joins import asof_lookup, replicated_lookup
-from eventide.sinks.storage import job_folder, read_latest, write_version
+from eventide.sinks.storage import fresh_folder, job_folder, read_latest, write_version
 from eventide.sources.tables import latest_per_key, table_snapshot
 from eventide.sources.topics import read_records
 
@@ -90,9 +90,10 @@ def upsert_product_snapshot(
     """Maintain a stored product table by merging changelog increments into it.
 
     The changelog is cut into ``increments`` ranges of log offsets; each is
-    merged into the stored table, which is written as a new version.
+    merged into the stored table, which is written as a new version. The table
+    starts empty, unless the caller names the ``folder`` of a stored one.
     """
-    folder = folder or job_folder(spark, "product_table", base_dir, str(increments))
+    folder = folder or fresh_folder(spark, "product_table")
     changes = product_changes(spark, base_dir)
     cuts = changes.approxQuantile("log_offset", [i / increments for i in range(1, increments)], 0.0) if increments > 1 else []
     bounds = [None, *cuts, None]

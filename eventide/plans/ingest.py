@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.sinks.storage import job_folder
+from eventide.sinks.storage import fresh_folder
 from eventide.sources.topics import HEADER_TYPE, TABLES_WITH_HEADERS, read_topic_export, table_path
 
 TOPIC_EXPORTS = (
@@ -96,8 +96,12 @@ def read_ingested(spark: SparkSession, folder: str, output: str = "records") ->
 
 
 def ingest_topic_exports(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Validate all topic exports, quarantine bad rows and store one clean record table."""
-    folder = folder or job_folder(spark, "ingest_topic_exports", base_dir)
+    """Validate all topic exports, quarantine bad rows and store one clean record table.
+
+    Each run writes a folder of its own, so results of earlier runs stay readable;
+    a ``folder`` that the caller names is overwritten.
+    """
+    folder = folder or fresh_folder(spark, "ingest_topic_exports")
     records, quarantine = validate_records(all_exports(spark, base_dir))
     write_ingest(records, quarantine, folder)
     return read_ingested(spark, folder).select(*RECORD_COLUMNS)

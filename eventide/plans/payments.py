@@ -18,7 +18,7 @@ from eventide.operators.dedup import accepted_records, surviving_anchors
 from eventide.operators.routing import retry_destination
 from eventide.operators.stateful import KeyedStep, run_keyed_steps
 from eventide.operators.windows import utc_date, utc_hour
-from eventide.sinks.storage import completed, job_folder
+from eventide.sinks.storage import completed, fresh_folder
 from eventide.sources.topics import read_records
 
 TABLE = "payment_msgs"
@@ -155,10 +155,18 @@ def dedup_state_expiry(spark: SparkSession, base_dir: str, window_ms: int = 600_
     return surviving_anchors(accepted_records(records, window_ms), now, ttl_ms)
 
 
+#: Largest attempt that is told apart; one more still fits a 32-bit integer.
+MAX_ATTEMPT = 2**31 - 2
+
+
 def attempt_number(headers: str = "headers") -> F.Column:
-    """The last ``attempt`` header as ASCII digits; 0 when missing or not digits."""
-    parsed = parse_ascii_long(last_header(headers, "attempt"))
-    return F.coalesce(parsed, F.lit(0)).cast("bigint")
+    """The last ``attempt`` header as ASCII digits; 0 when missing or not digits.
+
+    A number beyond ``MAX_ATTEMPT``, of any length, counts as ``MAX_ATTEMPT``.
+    """
+    header = last_header(headers, "attempt")
+    parsed = F.least(parse_ascii_long(header), F.lit(MAX_ATTEMPT))
+    return F.when(header.rlike("\\A[0-9]+\\z"), F.coalesce(parsed, F.lit(MAX_ATTEMPT))).otherwise(F.lit(0)).cast("bigint")
 
 
 def backoff_route(df: DataFrame, attempt: F.Column, max_attempts: int = 3, base_ms: int = 1000) -> DataFrame:
@@ -175,7 +183,7 @@ def backoff_route(df: DataFrame, attempt: F.Column, max_attempts: int = 3, base_
     final_dest = F.when(exhausted, F.lit("dlq")).otherwise(dest)
     due = F.when(
         is_retry & ~exhausted,
-        F.timestamp_millis(F.unix_millis("ts") + F.lit(base_ms) * F.pow(F.lit(2), attempt).cast("bigint")),
+        F.timestamp_millis(F.unix_millis("ts") + F.lit(base_ms) * F.pow(F.lit(2), F.least(attempt, F.lit(40))).cast("bigint")),
     )
     return df.select(*df.columns, final_dest.alias("destination"), nxt.cast("int").alias("next_attempt"), due.alias("due_at"))
 
@@ -218,10 +226,11 @@ def retry_until_settled(
 
     Each round's routed records are written to the shared work folder before
     the next round reads the retry-bound ones back, so lineage never grows
-    across rounds, and a rerun resumes after the last completed round. The
-    number of rounds is bounded by ``max_attempts + 1``.
+    across rounds. Every run starts afresh, unless the caller names a ``folder``:
+    then a stopped run over the same input resumes after its last completed
+    round. The number of rounds is bounded by ``max_attempts + 1``.
     """
-    folder = folder or job_folder(spark, "retry_until_settled", base_dir, str(max_attempts))
+    folder = folder or fresh_folder(spark, "retry_until_settled")
     df = payment_records(spark, base_dir, headers=True)
     pending = df.select(
         F.col("topic").alias("source_topic"), "log_offset", "key", "value", "ts", attempt_number("headers").alias("attempt")

@@ -145,6 +145,11 @@ def test_headers_last_and_count(spark):
         ('{"a":1} xx', False, None),
         ("[1,2]", False, None),
         ("not json", False, None),
+        ('{"qty": 1}{"x":1}', False, None),
+        ('{"qty": 1}}', False, None),
+        ('{"qty": 1} junk }', False, None),
+        ('{"qty": 1}],[1', False, None),
+        ('{"qty": 1},"w":{}', False, None),
         ("", False, None),
         (None, False, None),
     ],
