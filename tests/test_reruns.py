@@ -15,11 +15,11 @@ def _copy(source: str, folder: str, table: str, keep: slice) -> None:
 def test_a_changed_input_gives_a_new_result(spark, small_dir, scratch):
     for table, job in (("payment_msgs", payments.retry_until_settled), ("product_changes", catalog.upsert_product_snapshot)):
         sizes = []
-        for keep in (slice(0, 40), slice(0, None)):
+        for keep in (slice(0, 5), slice(0, None)):
             _copy(small_dir, scratch, table, keep)
             spark.catalog.refreshByPath(scratch)
             sizes.append(job(spark, scratch).count())
-        assert 0 < sizes[0] <= 40 and sizes[1] != sizes[0]
+        assert 0 < sizes[0] <= 5 and sizes[1] != sizes[0]
 
 
 def test_a_stopped_run_resumes_in_its_folder(spark, small_dir, scratch):
