@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.text_bytes import join_hashes
-from eventide.llm.token_blocks import answers_by_kind, count_elsewhere, look_up, read_block, write_blocks
+from eventide.llm.token_blocks import count_elsewhere, elsewhere, read_block, write_blocks
 
 #: Token behind each text; a text begins in the state that follows it.
 END = np.uint64(0x456E642D6F662D31)
@@ -92,10 +92,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     m = smoothing(sizes[WORDS][0, 1:], sizes[WORDS][1, 1:], sizes[PAIRS][0, 1]) if total else 1.0
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        known = answers_by_kind(found)
         tokens, pairs, ends = _tokens(block, 0)
         (_, words, own), (_, two, own_two) = _training_counts(block, 0)
-        count, count_two = own + look_up(words, known.get(WORDS)), own_two + look_up(two, known.get(PAIRS))
+        count, count_two = own + elsewhere(found, WORDS, len(words)), own_two + elsewhere(found, PAIRS, len(two))
         token = np.searchsorted(words, tokens)
         before = np.concatenate([[np.searchsorted(words, END)], token[:-1]])
         chance = (count + 1) / (total + distinct + 1)
@@ -120,5 +119,5 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in blocks.schema["rows"].dataType.elementType.fields)
     schema = f"{kept}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    mine = answers.filter("block is not null").select("kind", "block", "keys", "counts")
+    mine = answers.filter("block is not null").select("kind", "part", "block", "counts")
     return blocks.groupBy("block").cogroup(mine.groupBy("block")).applyInArrow(score, schema)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventide.llm.components import connected_components
 from eventide.llm.shared import broadcast_if_small, stored
 from eventide.llm.text_bytes import join_hashes, mix
-from eventide.llm.token_blocks import answers_by_kind, count_elsewhere, look_up, read_block, write_blocks
+from eventide.llm.token_blocks import count_elsewhere, elsewhere, read_block, write_blocks
 
 SHINGLE_WORDS = 5
 
@@ -115,12 +115,12 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     null texts. Null ids are passed over when the smallest is sought.
     """
     blocks = write_blocks(docs.select("doc_id", "text"), "shingle-blocks")
-    answers = count_elsewhere(blocks, _documents_with, "shingle-counts").filter("block is not null").select("kind", "block", "keys", "counts")
+    answers = count_elsewhere(blocks, _documents_with, "shingle-counts").filter("block is not null").select("kind", "part", "block", "counts")
 
     def select(block: pa.Table, found: pa.Table) -> pa.Table:
         text, keys = shingle_sets(block, 0)
         distinct, where, own = np.unique(keys, return_inverse=True, return_counts=True)
-        spread = (own + look_up(distinct, answers_by_kind(found).get(1)))[where]
+        spread = (own + elsewhere(found, 1, len(distinct)))[where]
         rows = block.column("rows").combine_chunks().flatten()
         size = np.bincount(text, minlength=len(rows))
         repeated = np.bincount(text, spread > 1, len(rows)).astype(np.int64)

@@ -6,8 +6,8 @@ keys (n-grams, shingles) from a block as often as they like.
 
 ``count_elsewhere`` tells each block how often its keys occur in the other
 blocks. Blocks send their sorted distinct keys, cut into ranges of the key
-space; a task adds up one range, and answers only where there is something
-to tell. A frequent key comes once from each block, so it can't flood a task,
+space; a task adds up one range and answers with the counts alone, in the order of
+the keys. A frequent key comes once from each block, so it can't flood a task,
 and the number of ranges grows with the corpus.
 """
 
@@ -25,10 +25,10 @@ from eventide.llm.shared import stored
 from eventide.llm.text_bytes import NOT_SPACE, row_chunks, word_hashes
 
 #: Keys that a task adds up at once, about.
-KEYS_PER_RANGE = 2_000_000
+KEYS_PER_RANGE = 1_000_000
 
 ASKS = "kind int, part int, block string, keys binary, counts binary"
-ANSWERS = "kind int, block string, keys binary, counts binary, totals array<bigint>"
+ANSWERS = "kind int, part int, block string, counts binary, totals array<bigint>"
 
 
 def write_blocks(docs: DataFrame, name: str) -> DataFrame:
@@ -51,9 +51,9 @@ def write_blocks(docs: DataFrame, name: str) -> DataFrame:
                     [
                         pa.array([uuid.uuid4().hex]),
                         pa.array([len(tokens)], pa.int64()),
-                        pa.array([first[1:].astype("<i4").tobytes()], pa.binary()),
-                        pa.array([vocabulary.astype("<u8").tobytes()], pa.binary()),
-                        pa.array([tokens.astype("<i4").tobytes()], pa.binary()),
+                        pa.array([squeeze(first[1:].astype("<u4"))], pa.binary()),
+                        pa.array([pack(vocabulary)], pa.binary()),
+                        pa.array([squeeze(tokens.astype("<u4"))], pa.binary()),
                         pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), rows),
                     ],
                     ["block", "words", "ends", "vocabulary", "tokens", "rows"],
@@ -65,19 +65,19 @@ def write_blocks(docs: DataFrame, name: str) -> DataFrame:
 
 def read_block(batch: pa.RecordBatch | pa.Table, i: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of a block's texts in order, and the first and last bound of each text."""
-    vocabulary = np.frombuffer(batch.column("vocabulary")[i].as_py(), "<u8")
-    tokens = np.frombuffer(batch.column("tokens")[i].as_py(), "<i4")
-    ends = np.frombuffer(batch.column("ends")[i].as_py(), "<i4").astype(np.int64)
+    vocabulary = unpack(batch.column("vocabulary")[i].as_py())
+    tokens = restore(batch.column("tokens")[i].as_py(), "<u4")
+    ends = restore(batch.column("ends")[i].as_py(), "<u4").astype(np.int64)
     return vocabulary[tokens], np.concatenate([[0], ends[:-1]]).astype(np.int64), ends
 
 
 def count_elsewhere(blocks: DataFrame, keys_of: Callable, name: str) -> DataFrame:
-    """Stored answers ``kind, block, keys, counts, totals``: how often the other blocks have a block's keys.
+    """Stored answers ``kind, part, block, counts, totals``: how often the other blocks have a block's keys.
 
     ``keys_of(batch, i)`` yields ``kind, sorted distinct keys, counts`` of a
-    block; counts may be 0, for keys that only ask. Keys without a count
-    elsewhere get no answer. Rows without a block sum up a range: ``totals`` has,
-    by bit length of a key's total, the number of keys and the sum of their totals.
+    block; counts may be 0, for keys that only ask. ``elsewhere`` reads a
+    block's answers. Rows without a block sum up a range: ``totals`` has, by bit
+    length of a key's total, the number of keys and the sum of their totals.
     """
     words = blocks.agg(F.sum("words")).first()[0] or 0
     parts = int(words // KEYS_PER_RANGE) + 1
@@ -97,54 +97,55 @@ def count_elsewhere(blocks: DataFrame, keys_of: Callable, name: str) -> DataFram
                                 pa.array([p for p, _, _ in spans], pa.int32()),
                                 pa.array([batch.column("block")[i].as_py()] * n, pa.string()),
                                 pa.array([pack(keys[a:b]) for _, a, b in spans], pa.binary()),
-                                pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in spans], pa.binary()),
+                                pa.array([squeeze(counts[a:b].astype("<u4")) for _, a, b in spans], pa.binary()),
                             ],
                             ["kind", "part", "block", "keys", "counts"],
                         )
 
     def answer(asked: pa.Table) -> pa.Table:
         keys = [unpack(k) for k in asked.column("keys").to_pylist()]
-        own = [np.frombuffer(c, "<u4") for c in asked.column("counts").to_pylist()]
+        own = [restore(c, "<u4") for c in asked.column("counts").to_pylist()]
         distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(where, np.concatenate(own), len(distinct)).astype(np.int64)
         length = np.frexp(totals.astype(np.float64))[1]
         sums = [*np.bincount(length, minlength=48).tolist(), *map(int, np.bincount(length, totals, 48).tolist())]
-        kind, found, at = asked.column("kind")[0].as_py(), [], 0
-        for block, k, c in zip(asked.column("block").to_pylist(), keys, own, strict=True):
-            others = totals[where[at : at + len(k)]] - c
-            at += len(k)
-            if others.any():
-                found.append((block, pack(k[others > 0]), others[others > 0].astype("<u4").tobytes(), None))
-        columns = list(zip(*found, (None, None, None, sums), strict=True))
-        types = (pa.string(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
-        return pa.table([pa.array([kind] * (len(found) + 1), pa.int32()), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["kind", "block", "keys", "counts", "totals"])
+        others, ends = totals[where] - np.concatenate(own), np.cumsum([len(k) for k in keys])
+        counts = [squeeze(c.astype("<u4")) for c in np.split(others, ends[:-1])]
+        n = len(keys) + 1
+        return pa.table(
+            {
+                "kind": pa.array([asked.column("kind")[0].as_py()] * n, pa.int32()),
+                "part": pa.array([asked.column("part")[0].as_py()] * n, pa.int32()),
+                "block": pa.array([*asked.column("block").to_pylist(), None], pa.string()),
+                "counts": pa.array([*counts, None], pa.binary()),
+                "totals": pa.array([None] * len(keys) + [sums], pa.list_(pa.int64())),
+            }
+        )
 
     return stored(blocks.mapInArrow(ask, ASKS).groupBy("kind", "part").applyInArrow(answer, ANSWERS), name)
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first the lowest byte of each, then the next, and so on."""
+    raw = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(raw, asbytes=True)
+
+
+def restore(squeezed: bytes, kind: str) -> np.ndarray:
+    raw = pa.Codec("zstd").decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as bytes that compress well: first all highest bytes, and so on."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as compressed differences."""
+    return squeeze(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
-
-
-def answers_by_kind(answers: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Sorted keys with a count elsewhere, and the counts, for each kind."""
-    found = {}
-    for kind in set(answers.column("kind").to_pylist()):
-        rows = [r for r in answers.to_pylist() if r["kind"] == kind]
-        keys, counts = np.concatenate([unpack(r["keys"]) for r in rows]), np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows])
-        order = np.argsort(keys)
-        found[kind] = keys[order], counts[order].astype(np.int64)
-    return found
-
-
-def look_up(keys: np.ndarray, known: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
-    """Counts of ``keys`` in sorted ``known`` keys; 0 where missing."""
-    if known is None or not len(known[0]) or not len(keys):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(known[0], keys), len(known[0]) - 1)
-    return np.where(known[0][at] == keys, known[1][at], 0)
+    return np.cumsum(restore(packed, "<u8"), dtype=np.uint64)
+
+
+def elsewhere(answers: pa.Table, kind: int, size: int) -> np.ndarray:
+    """Counts in other blocks of a block's ``size`` sorted distinct keys."""
+    rows = sorted((r["part"], r["counts"]) for r in answers.to_pylist() if r["kind"] == kind)
+    return np.concatenate([restore(c, "<u4") for _, c in rows]).astype(np.int64) if rows else np.zeros(size, np.int64)
