@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.shared import broadcast_if_small, stored
@@ -50,8 +50,8 @@ def word_rarity(lines: DataFrame) -> Column:
 def rare_first(words: Column, rarity: Column) -> Column:
     """The words' 64-bit codes, rarest first: the count in the upper 23 bits, a hash below."""
     low = F.lit((1 << 41) - 1)
-    coded = F.transform(words, lambda w: F.transform(F.array(F.xxhash64(w)), lambda h: F.shiftleft(F.element_at(rarity, _cell(h) + 1), 41).bitwiseOR(h.bitwiseAND(low)))[0])
-    return F.array_sort(coded)
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return F.array_sort(F.transform(hashes, lambda h: F.shiftleft(F.element_at(rarity, _cell(h) + 1), 41).bitwiseOR(h.bitwiseAND(low))))
 
 
 def similar(left: Column, right: Column, threshold: float) -> Column:
@@ -69,7 +69,7 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     split = docs.select(F.xxhash64("doc_id", "text").alias("document"), "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     split = split.filter("trim(line) != ''").withColumn("key", F.xxhash64(F.lower("line")))
-    places = stored(split.select("document", "key", F.struct("doc_id", "document", "number").alias("place")), "line-places")
+    places = stored(split.select("key", F.struct("doc_id", "document", "number").alias("place")), "line-places")
     firsts = stored(places.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "line-firsts")
 
     rarity = word_rarity(split)
@@ -77,35 +77,37 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     coded = split.select("key", rare_first(_words(F.col("line")), rarity).alias("codes"))
     heads = F.transform(F.slice("codes", F.lit(1), pairs.cast("int")), lambda c, i: F.struct(i.alias("at"), F.xxhash64(c, F.get(F.col("codes"), i + 1)).alias("pair")))
     signed = coded.select("key", size.alias("size"), F.explode(heads).alias("s")).select("s.pair", "key", "size", "s.at")
-    # A line and its copies count once; sets that no other line shares a pair with end here.
-    groups = signed.groupBy("pair").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high").select("pair")
-    groups = stored(groups, "shared-pairs")
-    signed = signed.join(broadcast_if_small(groups, groups.count(), BROADCAST_HASHES), "pair", "left_semi").distinct()
-    signed = stored(signed.join(firsts.select("key", "first"), "key"), "line-pairs")
-    involved = signed.select("key").distinct()
-    sets = split.join(broadcast_if_small(involved, involved.count(), BROADCAST_HASHES), "key", "left_semi").select("key", "line")
-    sets = stored(sets.groupBy("key").agg(F.first("line").alias("line")).select("key", _words(F.col("line")).alias("words")), "line-words")
-
-    def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Keys of ``later`` with an earlier similar line in ``earlier``."""
+    # A line and its copies count once; pairs that no other line has end here.
+    group = Window.partitionBy("pair")
+    signed = signed.withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group)).filter("low != high")
+    signed = stored(signed.select("pair", "key", "size", "at").distinct().join(firsts.select("key", "first"), "key"), "line-pairs")
+
+    def matched(later: DataFrame, earlier: DataFrame, nearest: bool) -> DataFrame:
+        """Keys of ``later`` with a similar line in ``earlier``; with ``nearest``, only the one that shares most pairs is compared."""
         a, b = later.alias("a"), earlier.alias("b")
         need = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9
         reach = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
         fits = (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9) & (reach >= need)
         candidates = a.join(b, (F.col("a.pair") == F.col("b.pair")) & (F.col("b.first") < F.col("a.first")) & fits)
-        candidates = candidates.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
-        checked = candidates.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("others")), "other")
-        return checked.filter(similar(F.col("words"), F.col("others"), threshold)).select("key").distinct()
+        candidates = candidates.groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other")).agg(F.count("*").alias("n"))
+        if nearest:
+            candidates = candidates.groupBy("key").agg(F.max(F.struct("n", "other")).alias("best")).select("key", "best.other")
+        candidates = stored(candidates.select("key", "other"), "line-candidates")
+        needed = candidates.select("key").union(candidates.select("other")).distinct()
+        lines = split.join(broadcast_if_small(needed, needed.count(), BROADCAST_HASHES), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+        sets = stored(lines, "line-texts")
+        checked = candidates.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("line").alias("line_before")), "other")
+        return checked.filter(similar(_words(F.col("line")), _words(F.col("line_before")), threshold)).select("key").distinct()
 
     # Most lines of a large group match its earliest one; only the others meet the whole group.
     earliest = signed.groupBy("pair").agg(F.min(F.struct("first", "key", "size", "at")).alias("e")).select("pair", "e.*")
-    found = stored(matched(signed, earliest), "first-matches")
+    found = stored(matched(signed, earliest, nearest=True), "first-matches")
     rest = signed.join(found, "key", "left_anti")
-    found = stored(found.union(matched(rest, signed)), "line-matches")
+    found = stored(found.union(matched(rest, signed, nearest=False)), "line-matches")
 
     removed = firsts.join(found.withColumn("similar", F.lit(True)), "key", "left").filter("copies > 1 or similar")
     gone = places.join(removed.select("key", "first", "similar"), "key").filter("similar or place > first")
-    return gone.groupBy("document").agg(F.collect_set("place.number").alias("numbers"))
+    return gone.groupBy("place.document").agg(F.collect_set("place.number").alias("numbers"))
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = False) -> DataFrame:
@@ -116,7 +118,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, drop_emptied:
     """
     gone = stored(find_repeated_lines(docs.select("doc_id", "text"), threshold), "removed-lines")
     keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
-    joined = keyed.join(gone.select(F.col("document").alias("_document"), F.col("numbers").alias("_numbers")), "_document", "left")
+    gone = gone.select(F.col("document").alias("_document"), F.col("numbers").alias("_numbers"))
+    joined = keyed.join(broadcast_if_small(gone, gone.count()), "_document", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_numbers", i)), "\n")
     cleaned = joined.withColumn("text", F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(left))
     return (cleaned.filter("_numbers is null or trim(text) != ''") if drop_emptied else cleaned).select(docs.columns)
