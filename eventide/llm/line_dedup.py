@@ -25,6 +25,9 @@ from eventide.llm.shared import broadcast_if_small, stored
 #: Cells of the word counts; words that share a cell share a rarity.
 RARITY_CELLS = 1 << 14
 
+#: Lines of a group that all its later lines are compared with before the rest of the group is.
+LEADERS = 16
+
 #: Rows of a table of hashes up to which it is sent to every executor.
 BROADCAST_HASHES = 1_000_000
 
@@ -50,8 +53,12 @@ def word_rarity(lines: DataFrame) -> Column:
 def rare_first(words: Column, rarity: Column) -> Column:
     """The words' 64-bit codes, rarest first: the count in the upper 23 bits, a hash below."""
     low = F.lit((1 << 41) - 1)
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.array_sort(F.transform(hashes, lambda h: F.shiftleft(F.element_at(rarity, _cell(h) + 1), 41).bitwiseOR(h.bitwiseAND(low))))
+
+    def code(word: Column) -> Column:
+        hashed = F.xxhash64(word)
+        return F.coalesce(F.shiftleft(F.get(rarity, _cell(hashed)), 41).bitwiseOR(hashed.bitwiseAND(low)), F.lit(0))
+
+    return F.sort_array(F.transform(words, code))  # no nulls: sorted as plain numbers
 
 
 def similar(left: Column, right: Column, threshold: float) -> Column:
@@ -60,6 +67,24 @@ def similar(left: Column, right: Column, threshold: float) -> Column:
     return shared * (1 + threshold) >= (F.size(left) + F.size(right)) * threshold - 1e-9
 
 
+def parity_sketch(hashes: Column) -> Column:
+    """256 bits as four numbers: bit ``i`` tells whether an odd number of the hashes fall on ``i``."""
+
+    def quarter(q: int) -> Column:
+        def flip(bits: Column, h: Column) -> Column:
+            here = F.shiftright(h, 6).bitwiseAND(F.lit(3)) == q
+            return F.when(here, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits)
+
+        return F.aggregate(hashes, F.lit(0).cast("long"), flip)
+
+    return F.struct(*[quarter(q).alias(f"q{q}") for q in range(4)])
+
+
+def least_difference(left: str, right: str) -> Column:
+    """At least so many words are in one of two sets only: the bits in which their sketches differ."""
+    return sum((F.bit_count(F.col(f"{left}.q{q}").bitwiseXOR(F.col(f"{right}.q{q}"))) for q in range(4)), F.lit(0))
+
+
 def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``document, numbers``: the numbers (from 0) of the lines to remove from each document that has any.
 
@@ -82,28 +107,32 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = signed.withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group)).filter("low != high")
     signed = stored(signed.select("pair", "key", "size", "at").distinct().join(firsts.select("key", "first"), "key"), "line-pairs")
 
-    def matched(later: DataFrame, earlier: DataFrame, nearest: bool) -> DataFrame:
-        """Keys of ``later`` with a similar line in ``earlier``; with ``nearest``, only the one that shares most pairs is compared."""
+    needed = signed.select("key").distinct()
+    lines = split.join(broadcast_if_small(needed, needed.count(), BROADCAST_HASHES), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+    sets = stored(lines.select("key", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words")), "line-words")
+
+    def matched(later: DataFrame, earlier: DataFrame, also: Column | bool = True) -> DataFrame:
+        """Keys of ``later`` (a) with a similar line in ``earlier`` (b); ``also`` is one more condition that similar lines meet."""
         a, b = later.alias("a"), earlier.alias("b")
         need = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9
         reach = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-        fits = (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9) & (reach >= need)
+        fits = (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9) & (reach >= need) & also
         candidates = a.join(b, (F.col("a.pair") == F.col("b.pair")) & (F.col("b.first") < F.col("a.first")) & fits)
-        candidates = candidates.groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other")).agg(F.count("*").alias("n"))
-        if nearest:
-            candidates = candidates.groupBy("key").agg(F.max(F.struct("n", "other")).alias("best")).select("key", "best.other")
-        candidates = stored(candidates.select("key", "other"), "line-candidates")
-        needed = candidates.select("key").union(candidates.select("other")).distinct()
-        lines = split.join(broadcast_if_small(needed, needed.count(), BROADCAST_HASHES), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-        sets = stored(lines, "line-texts")
-        checked = candidates.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("line").alias("line_before")), "other")
-        return checked.filter(similar(_words(F.col("line")), _words(F.col("line_before")), threshold)).select("key").distinct()
-
-    # Most lines of a large group match its earliest one; only the others meet the whole group.
-    earliest = signed.groupBy("pair").agg(F.min(F.struct("first", "key", "size", "at")).alias("e")).select("pair", "e.*")
-    found = stored(matched(signed, earliest, nearest=True), "first-matches")
-    rest = signed.join(found, "key", "left_anti")
-    found = stored(found.union(matched(rest, signed, nearest=False)), "line-matches")
+        candidates = candidates.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
+        checked = candidates.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("words_before")), "other")
+        return checked.filter(similar(F.col("words"), F.col("words_before"), threshold)).select("key").distinct()
+
+    # Most lines of a large group match one of a few early lines, the first of each part of the
+    # group; only the others meet those that lead no part.
+    part = F.pmod("key", F.lit(LEADERS))
+    leaders = signed.groupBy("pair", part.alias("part")).agg(F.min(F.struct("first", "key", "size", "at")).alias("e")).select("pair", "e.*")
+    leaders = stored(leaders, "line-leaders")
+    found = stored(matched(signed, leaders), "first-matches")
+    followers = signed.join(leaders.select("pair", "key"), ["pair", "key"], "left_anti")
+    left = signed.join(found, "key", "left_anti").join(followers.select("pair").distinct(), "pair", "left_semi")
+    sketches = sets.select("key", parity_sketch(F.col("words")).alias("sketch"))
+    few = least_difference("a.sketch", "b.sketch") <= (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    found = stored(found.union(matched(left.join(sketches, "key"), followers.join(sketches, "key"), few)), "line-matches")
 
     removed = firsts.join(found.withColumn("similar", F.lit(True)), "key", "left").filter("copies > 1 or similar")
     gone = places.join(removed.select("key", "first", "similar"), "key").filter("similar or place > first")
