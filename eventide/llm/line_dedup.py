@@ -109,17 +109,27 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     needed = signed.select("key").distinct()
     lines = split.join(broadcast_if_small(needed, needed.count(), BROADCAST_HASHES), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    sets = stored(lines.select("key", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words")), "line-words")
+    hashes = lines.select("key", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words"))
+    sets = stored(hashes.select("key", F.size("words").alias("size"), parity_sketch(F.col("words")).alias("sketch"), "words"), "line-words")
+    sketches = sets.select("key", "sketch")
+    few = least_difference("a.sketch", "b.sketch") <= (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
 
-    def matched(later: DataFrame, earlier: DataFrame, also: Column | bool = True) -> DataFrame:
-        """Keys of ``later`` (a) with a similar line in ``earlier`` (b); ``also`` is one more condition that similar lines meet."""
+    def candidates(later: DataFrame, earlier: DataFrame, also: Column | bool = True) -> DataFrame:
+        """Pairs ``key, other`` of a line and an earlier one that share a pair of words and may be similar; ``also`` is one more condition."""
         a, b = later.alias("a"), earlier.alias("b")
         need = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9
         reach = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
         fits = (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9) & (reach >= need) & also
-        candidates = a.join(b, (F.col("a.pair") == F.col("b.pair")) & (F.col("b.first") < F.col("a.first")) & fits)
-        candidates = candidates.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
-        checked = candidates.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("words_before")), "other")
+        found = a.join(b, (F.col("a.pair") == F.col("b.pair")) & (F.col("b.first") < F.col("a.first")) & fits)
+        return found.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        """Keys of the lines that are similar to their other one: by sketch, then by all words."""
+        a, b = (sets.select(F.col("key").alias(name), "size", "sketch").alias(side) for name, side in (("key", "a"), ("other", "b")))
+        close = stored(pairs.join(a, "key").join(b, "other").filter(few).select("key", "other"), "line-candidates")
+        asked = close.select("key").union(close.select("other")).distinct()
+        words = sets.select("key", "words").join(broadcast_if_small(asked, asked.count(), BROADCAST_HASHES), "key", "left_semi")
+        checked = close.join(words, "key").join(words.select(F.col("key").alias("other"), F.col("words").alias("words_before")), "other")
         return checked.filter(similar(F.col("words"), F.col("words_before"), threshold)).select("key").distinct()
 
     # Most lines of a large group match one of a few early lines, the first of each part of the
@@ -127,12 +137,11 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     part = F.pmod("key", F.lit(LEADERS))
     leaders = signed.groupBy("pair", part.alias("part")).agg(F.min(F.struct("first", "key", "size", "at")).alias("e")).select("pair", "e.*")
     leaders = stored(leaders, "line-leaders")
-    found = stored(matched(signed, leaders), "first-matches")
+    found = stored(matched(candidates(signed, leaders)), "first-matches")
     followers = signed.join(leaders.select("pair", "key"), ["pair", "key"], "left_anti")
     left = signed.join(found, "key", "left_anti").join(followers.select("pair").distinct(), "pair", "left_semi")
-    sketches = sets.select("key", parity_sketch(F.col("words")).alias("sketch"))
-    few = least_difference("a.sketch", "b.sketch") <= (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
-    found = stored(found.union(matched(left.join(sketches, "key"), followers.join(sketches, "key"), few)), "line-matches")
+    rest = candidates(left.join(sketches, "key"), followers.join(sketches, "key"), few)
+    found = stored(found.union(matched(rest)), "line-matches")
 
     removed = firsts.join(found.withColumn("similar", F.lit(True)), "key", "left").filter("copies > 1 or similar")
     gone = places.join(removed.select("key", "first", "similar"), "key").filter("similar or place > first")
