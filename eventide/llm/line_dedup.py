@@ -15,8 +15,6 @@ candidates, and the rest are compared in full.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +26,9 @@ RARITY_CELLS = 1 << 14
 #: Lines of a group that all its later lines are compared with before the rest of the group is.
 LEADERS = 16
 
+#: Lines, with copies, that share a pair of words and are all compared with each other at once.
+CROWD = 64
+
 #: Rows of a table of hashes up to which it is sent to every executor.
 BROADCAST_HASHES = 1_000_000
 
@@ -67,22 +68,20 @@ def similar(left: Column, right: Column, threshold: float) -> Column:
     return shared * (1 + threshold) >= (F.size(left) + F.size(right)) * threshold - 1e-9
 
 
-def parity_sketch(hashes: Column) -> Column:
-    """256 bits as four numbers: bit ``i`` tells whether an odd number of the hashes fall on ``i``."""
-
-    def quarter(q: int) -> Column:
-        def flip(bits: Column, h: Column) -> Column:
-            here = F.shiftright(h, 6).bitwiseAND(F.lit(3)) == q
-            return F.when(here, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits)
+def parity_sketch(codes: Column, half: int) -> Column:
+    """64 of 128 bits: bit ``i`` tells whether an odd number of the codes fall on ``i``."""
 
-        return F.aggregate(hashes, F.lit(0).cast("long"), flip)
+    def flip(bits: Column, code: Column) -> Column:
+        here = code.bitwiseAND(F.lit(64)) == 64 * half
+        return F.when(here, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits)
 
-    return F.struct(*[quarter(q).alias(f"q{q}") for q in range(4)])
+    return F.aggregate(codes, F.lit(0).cast("long"), flip)
 
 
-def least_difference(left: str, right: str) -> Column:
-    """At least so many words are in one of two sets only: the bits in which their sketches differ."""
-    return sum((F.bit_count(F.col(f"{left}.q{q}").bitwiseXOR(F.col(f"{right}.q{q}"))) for q in range(4)), F.lit(0))
+def may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether two lines' sketches differ in no more bits than the words that only one of two similar lines has."""
+    differ = sum((F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high")), F.lit(0))
+    return differ <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
 
 
 def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -98,21 +97,21 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     firsts = stored(places.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "line-firsts")
 
     rarity = word_rarity(split)
-    size, pairs = F.size("codes"), F.floor(2 * (1 - threshold) * F.size("codes") + 1e-9) + 1
+    codes, n_pairs = F.col("codes"), F.floor(2 * (1 - threshold) * F.size("codes") + 1e-9) + 1
     coded = split.select("key", rare_first(_words(F.col("line")), rarity).alias("codes"))
-    heads = F.transform(F.slice("codes", F.lit(1), pairs.cast("int")), lambda c, i: F.struct(i.alias("at"), F.xxhash64(c, F.get(F.col("codes"), i + 1)).alias("pair")))
-    signed = coded.select("key", size.alias("size"), F.explode(heads).alias("s")).select("s.pair", "key", "size", "s.at")
+    # A line's sketch travels as one more row, at -1.
+    sketch = F.struct(F.lit(-1).alias("at"), parity_sketch(codes, 0).alias("pair"), parity_sketch(codes, 1).alias("high"))
+    heads = F.transform(
+        F.slice(codes, F.lit(1), n_pairs.cast("int")), lambda c, i: F.struct(i.alias("at"), F.xxhash64(c, F.get(codes, i + 1)).alias("pair"), F.lit(0).cast("long").alias("high"))
+    )
+    signed = coded.select("key", F.size(codes).alias("size"), F.explode(F.concat(heads, F.array(sketch))).alias("s")).select("s.pair", "key", "size", "s.at", "s.high")
     # A line and its copies count once; pairs that no other line has end here.
     group = Window.partitionBy("pair")
-    signed = signed.withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group)).filter("low != high")
-    signed = stored(signed.select("pair", "key", "size", "at").distinct().join(firsts.select("key", "first"), "key"), "line-pairs")
-
-    needed = signed.select("key").distinct()
-    lines = split.join(broadcast_if_small(needed, needed.count(), BROADCAST_HASHES), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    hashes = lines.select("key", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words"))
-    sets = stored(hashes.select("key", F.size("words").alias("size"), parity_sketch(F.col("words")).alias("sketch"), "words"), "line-words")
-    sketches = sets.select("key", "sketch")
-    few = least_difference("a.sketch", "b.sketch") <= (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    signed = signed.select("*", F.min("key").over(group).alias("least"), F.max("key").over(group).alias("most"), (F.count("*").over(group) > CROWD).alias("crowded"))
+    signed = signed.filter("least != most or at < 0").drop("least", "most").distinct()
+    signed = stored(signed.join(firsts.select("key", "first"), "key"), "line-pairs")
+    sketches = signed.filter("at < 0").select("key", "size", F.col("pair").alias("low"), "high")
+    signed = signed.filter("at >= 0").drop("high")
 
     def candidates(later: DataFrame, earlier: DataFrame, also: Column | bool = True) -> DataFrame:
         """Pairs ``key, other`` of a line and an earlier one that share a pair of words and may be similar; ``also`` is one more condition."""
@@ -123,25 +122,30 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         found = a.join(b, (F.col("a.pair") == F.col("b.pair")) & (F.col("b.first") < F.col("a.first")) & fits)
         return found.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
 
-    def matched(pairs: DataFrame) -> DataFrame:
-        """Keys of the lines that are similar to their other one: by sketch, then by all words."""
-        a, b = (sets.select(F.col("key").alias(name), "size", "sketch").alias(side) for name, side in (("key", "a"), ("other", "b")))
-        close = stored(pairs.join(a, "key").join(b, "other").filter(few).select("key", "other"), "line-candidates")
-        asked = close.select("key").union(close.select("other")).distinct()
-        words = sets.select("key", "words").join(broadcast_if_small(asked, asked.count(), BROADCAST_HASHES), "key", "left_semi")
-        checked = close.join(words, "key").join(words.select(F.col("key").alias("other"), F.col("words").alias("words_before")), "other")
-        return checked.filter(similar(F.col("words"), F.col("words_before"), threshold)).select("key").distinct()
-
     # Most lines of a large group match one of a few early lines, the first of each part of the
     # group; only the others meet those that lead no part.
-    part = F.pmod("key", F.lit(LEADERS))
-    leaders = signed.groupBy("pair", part.alias("part")).agg(F.min(F.struct("first", "key", "size", "at")).alias("e")).select("pair", "e.*")
+    crowded = signed.filter("crowded")
+    leaders = crowded.groupBy("pair", F.pmod("key", F.lit(LEADERS)).alias("part")).agg(F.min(F.struct("first", "key", "size", "at")).alias("e")).select("pair", "e.*")
     leaders = stored(leaders, "line-leaders")
-    found = stored(matched(candidates(signed, leaders)), "first-matches")
-    followers = signed.join(leaders.select("pair", "key"), ["pair", "key"], "left_anti")
-    left = signed.join(found, "key", "left_anti").join(followers.select("pair").distinct(), "pair", "left_semi")
-    rest = candidates(left.join(sketches, "key"), followers.join(sketches, "key"), few)
-    found = stored(found.union(matched(rest)), "line-matches")
+    few = signed.filter("not crowded")
+    pairs = candidates(few, few).union(candidates(crowded, leaders)).distinct()
+    a, b = sketches.alias("a"), sketches.withColumnRenamed("key", "other").alias("b")
+    close = stored(pairs.join(a, "key").join(b, "other").filter(may_be_similar("a", "b", threshold)).select("key", "other"), "line-candidates")
+
+    asked = stored(close.select("key").union(close.select("other")).union(crowded.select("key")).distinct(), "compared-lines")
+    lines = split.join(broadcast_if_small(asked, asked.count(), BROADCAST_HASHES), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+    words = stored(lines.select("key", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words")), "line-words")
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        """Keys of the lines that are similar to their other one, by all words."""
+        both = pairs.join(words, "key").join(words.select(F.col("key").alias("other"), F.col("words").alias("words_before")), "other")
+        return both.filter(similar(F.col("words"), F.col("words_before"), threshold)).select("key").distinct()
+
+    found = stored(matched(close), "first-matches")
+    followers = crowded.join(leaders.select("pair", "key"), ["pair", "key"], "left_anti")
+    left = crowded.join(found, "key", "left_anti").join(followers.select("pair").distinct(), "pair", "left_semi")
+    bits = sketches.drop("size")
+    found = stored(found.union(matched(candidates(left.join(bits, "key"), followers.join(bits, "key"), may_be_similar("a", "b", threshold)))).distinct(), "line-matches")
 
     removed = firsts.join(found.withColumn("similar", F.lit(True)), "key", "left").filter("copies > 1 or similar")
     gone = places.join(removed.select("key", "first", "similar"), "key").filter("similar or place > first")
