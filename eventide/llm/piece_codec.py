@@ -31,7 +31,10 @@ _NOT_BLANK = np.ones(256, bool)
 _NOT_BLANK[0x20] = False
 
 #: Distinct parts whose pieces a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+
+#: Bytes of text encoded at once; a longer text is encoded by itself.
+BYTES_AT_ONCE = 500_000
 
 #: Cells of the table that tells most substrings from pieces at once.
 CELLS = 1 << 20
@@ -302,7 +305,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = Memory()
         for batch in batches:
-            for part in row_chunks(batch, "text"):
+            for part in row_chunks(batch, "text", BYTES_AT_ONCE):
                 ids = encode_texts(part.column("text"), pieces, memory)
                 columns = [*part.columns, ids, pa.array(np.diff(ids.offsets), pa.int32()), decode_ids(ids, pieces)]
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, *added])

@@ -140,7 +140,10 @@ def test_proximity_matches(spark):
     assert 2 not in {r.row for r in phrase_index.find_phrases(index, phrase, slop=1).collect()}
 
 
-def test_repeated_lines_equal_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [line_dedup.CROWD, 1])
+def test_repeated_lines_equal_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    monkeypatch.setattr(line_dedup, "LEADERS", 2)
     rng = random.Random(11)
     lines = [[f"w{rng.randrange(80)}" for _ in range(rng.randrange(1, 30))] for _ in range(25)]
     texts = ["\n".join(" ".join(_edited(rng, x, rng.randrange(3)) if len(x) > 3 else x) for x in rng.sample(lines, rng.randrange(1, 9))) for _ in range(40)]
