@@ -31,10 +31,10 @@ _NOT_BLANK = np.ones(256, bool)
 _NOT_BLANK[0x20] = False
 
 #: Distinct parts whose pieces a task remembers.
-REMEMBERED = 250_000
+REMEMBERED = 1_000_000
 
 #: Bytes of text encoded at once; a longer text is encoded by itself.
-BYTES_AT_ONCE = 500_000
+BYTES_AT_ONCE = 1_000_000
 
 #: Cells of the table that tells most substrings from pieces at once.
 CELLS = 1 << 20
