@@ -2,8 +2,9 @@
 
 A license gives up to three rules, in falling priority: its SPDX tag, a notice
 that the work is under it, and a bare mention of its name. A text is searched
-once for all keywords (Aho-Corasick); only rules whose keyword occurs run their
-regular expression. Of two detections where one contains the other, the one
+once for all keywords (Aho-Corasick); only rules whose keywords occur run their
+regular expression. Keywords are parts of single words that each match of the
+expression contains, so line breaks and spelling don't matter to them. Of two detections where one contains the other, the one
 with the higher priority stays, or the longer one if they are equal.
 """
 
@@ -23,102 +24,102 @@ from eventide.llm.text_bytes import LETTERS_AND_DIGITS, bytes_and_offsets, once,
 #: Phrases that are always reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: SPDX id | keyword in lower case | expression for the name.
+#: SPDX id | expression for the name; a blank stands for any white space, also with the start of a comment line.
 LICENSES = r"""
-0BSD | 0bsd | (?:0bsd|zero[- ]clause bsd)
-AFL-3.0 | academic free | academic free licen[cs]e(?:,? v(?:ersion|\.)? ?3(?:\.0)?)?
-AGPL-1.0 | affero general public license, version 1 | affero general public license, version 1
-AGPL-3.0 | affero | (?:gnu )?affero general public licen[cs]e|agpl(?:v| |-)?3
-Apache-1.0 | apache license, version 1.0 | apache licen[cs]e,? version 1\.0
-Apache-1.1 | apache software license, version 1.1 | apache software licen[cs]e,? version 1\.1
-Apache-2.0 | apache | apache(?: software)? licen[cs]e,?(?: v(?:ersion|\.)? ?2(?:\.0)?)?
-APSL-2.0 | apple public | apple public source licen[cs]e
-Artistic-1.0 | artistic license 1 | artistic licen[cs]e 1(?:\.0)?
-Artistic-2.0 | artistic license | artistic licen[cs]e(?: 2(?:\.0)?)?
-Beerware | beer | beer-?ware licen[cs]e
-BlueOak-1.0.0 | blue oak | blue oak model licen[cs]e
-BSD-2-Clause | bsd | (?:simplified|freebsd|2[- ]clause|two[- ]clause) bsd|bsd[- ]2[- ]clause
-BSD-3-Clause | bsd | (?:new|modified|revised|3[- ]clause|three[- ]clause) bsd|bsd[- ]3[- ]clause
-BSD-4-Clause | bsd | (?:original|4[- ]clause|four[- ]clause) bsd|bsd[- ]4[- ]clause
-BSL-1.0 | boost | boost software licen[cs]e
-BUSL-1.1 | business source | business source licen[cs]e
-CAL-1.0 | cryptographic autonomy | cryptographic autonomy licen[cs]e
-CC-BY-1.0 | cc by 1.0 | cc by 1\.0
-CC-BY-2.0 | cc by 2.0 | cc by 2\.0
-CC-BY-3.0 | cc by 3.0 | cc by 3\.0
-CC-BY-4.0 | cc by 4.0 | cc by 4\.0
-CC-BY-NC-4.0 | nc | cc by-nc(?: 4\.0)?|attribution-noncommercial(?! ?-?(?:share|noder))
-CC-BY-NC-ND-4.0 | nc-nd | cc by-nc-nd(?: 4\.0)?|attribution-noncommercial-noderiv\w*
-CC-BY-NC-SA-4.0 | nc-sa | cc by-nc-sa(?: 4\.0)?|attribution-noncommercial-sharealike
-CC-BY-ND-4.0 | nd | cc by-nd(?: 4\.0)?|attribution-noderiv\w*
-CC-BY-SA-4.0 | sa | cc by-sa(?: [34]\.0)?|(?<!commercial-)attribution-sharealike
-CC0-1.0 | cc0 | cc0(?: 1\.0)?(?: universal)?
-CDDL-1.0 | common development | common development and distribution licen[cs]e
-CECILL-2.1 | cecill | cecill(?:[- ]2(?:\.1)?)?
-ClArtistic | clarified artistic | clarified artistic licen[cs]e
-CPAL-1.0 | common public attribution | common public attribution licen[cs]e
-CPL-1.0 | common public license | common public licen[cs]e
-ECL-2.0 | educational community | educational community licen[cs]e
-EFL-2.0 | eiffel forum | eiffel forum licen[cs]e
-EPL-1.0 | epl-1.0 | epl-1\.0
-EPL-2.0 | eclipse public | eclipse public licen[cs]e
-Elastic-2.0 | elastic license | elastic licen[cs]e
-EUPL-1.2 | european union public | european union public licen[cs]e
-FTL | freetype | freetype(?: project)? licen[cs]e
-GFDL-1.3 | free documentation | (?:gnu )?free documentation licen[cs]e
-GPL-1.0 | general public license, version 1 | general public licen[cs]e,? version 1
-GPL-2.0 | general public license | (?<!lesser\s)(?<!affero\s)general public licen[cs]e,? v(?:ersion|\.)? ?2
-GPL-3.0 | general public license | (?<!lesser\s)(?<!affero\s)general public licen[cs]e,? v(?:ersion|\.)? ?3
-HPND | historical permission | historical permission notice and disclaimer
-ICU | icu license | icu licen[cs]e
-IJG | independent jpeg group | independent jpeg group
-IPL-1.0 | ibm public | ibm public licen[cs]e
-ISC | isc license | isc licen[cs]e
-JSON | json license | json licen[cs]e
-LGPL-2.1 | lesser general public | (?:gnu )?lesser general public licen[cs]e,? v(?:ersion|\.)? ?2(?:\.1)?
-LGPL-3.0 | lesser general public | (?:gnu )?lesser general public licen[cs]e,? v(?:ersion|\.)? ?3
-Libpng | libpng | libpng licen[cs]e
-LPPL-1.3c | latex project | latex project public licen[cs]e
-MIT | mit license | (?:the )?mit licen[cs]e
-MIT-0 | mit no attribution | mit no attribution(?: licen[cs]e)?
-MirOS | miros | miros licen[cs]e
-MPL-1.1 | mozilla public license 1.1 | mozilla public licen[cs]e 1\.1
-MPL-2.0 | mozilla public | mozilla public licen[cs]e(?:,? v(?:ersion|\.)? ?2(?:\.0)?)?
-MS-PL | microsoft public | microsoft public licen[cs]e
-MS-RL | microsoft reciprocal | microsoft reciprocal licen[cs]e
-MulanPSL-2.0 | mulan | mulan psl(?: v2)?|mulan permissive software licen[cs]e
-NCSA | illinois/ncsa | university of illinois/ncsa open source licen[cs]e
-NPL-1.1 | netscape public | netscape public licen[cs]e
-ODbL-1.0 | open database | open database licen[cs]e
-ODC-By-1.0 | open data commons | open data commons attribution licen[cs]e
-OFL-1.1 | open font | (?:sil )?open font licen[cs]e
-OpenSSL | openssl license | openssl licen[cs]e
-OSL-3.0 | open software license | open software licen[cs]e
-PDDL-1.0 | public domain dedication | public domain dedication and licen[cs]e
-PHP-3.01 | php license | php licen[cs]e
-PostgreSQL | postgresql license | postgresql licen[cs]e
-PSF-2.0 | python software foundation | python software foundation licen[cs]e
-QPL-1.0 | q public | q public licen[cs]e
-Ruby | ruby license | ruby licen[cs]e
-SISSL | sun industry | sun industry standards source licen[cs]e
-SSPL-1.0 | server side public | server side public licen[cs]e
-Unlicense | unlicense | (?:the )?unlicense
-UPL-1.0 | universal permissive | universal permissive licen[cs]e
-Vim | vim license | vim licen[cs]e
-W3C | w3c software | w3c software(?: notice and)? licen[cs]e
-WTFPL | wtfpl | wtfpl
-X11 | x11 license | x11 licen[cs]e
-Zlib | zlib license | zlib licen[cs]e
-ZPL-2.1 | zope public | zope public licen[cs]e
+0BSD | 0bsd|zero[- ]clause bsd
+AFL-3.0 | academic free licen[cs]e(?:,? v(?:ersion|\.)? ?3(?:\.0)?)?
+AGPL-1.0 | affero general public license, version 1
+AGPL-3.0 | (?:gnu )?affero general public licen[cs]e|agpl(?:v| |-)?3
+Apache-1.0 | apache licen[cs]e,? version 1\.0
+Apache-1.1 | apache software licen[cs]e,? version 1\.1
+Apache-2.0 | apache(?: software)? licen[cs]e,?(?: v(?:ersion|\.)? ?2(?:\.0)?)?
+APSL-2.0 | apple public source licen[cs]e
+Artistic-1.0 | artistic licen[cs]e 1(?:\.0)?
+Artistic-2.0 | artistic licen[cs]e(?: 2(?:\.0)?)?
+Beerware | beer-?ware licen[cs]e
+BlueOak-1.0.0 | blue oak model licen[cs]e
+BSD-2-Clause | (?:simplified|freebsd|2[- ]clause|two[- ]clause) bsd|bsd[- ]2[- ]clause
+BSD-3-Clause | (?:new|modified|revised|3[- ]clause|three[- ]clause) bsd|bsd[- ]3[- ]clause
+BSD-4-Clause | (?:original|4[- ]clause|four[- ]clause) bsd|bsd[- ]4[- ]clause
+BSL-1.0 | boost software licen[cs]e
+BUSL-1.1 | business source licen[cs]e
+CAL-1.0 | cryptographic autonomy licen[cs]e
+CC-BY-1.0 | cc by 1\.0
+CC-BY-2.0 | cc by 2\.0
+CC-BY-3.0 | cc by 3\.0
+CC-BY-4.0 | cc by 4\.0
+CC-BY-NC-4.0 | cc by-nc(?: 4\.0)?|attribution-noncommercial(?! ?-?(?:share|noder))
+CC-BY-NC-ND-4.0 | cc by-nc-nd(?: 4\.0)?|attribution-noncommercial-noderiv\w*
+CC-BY-NC-SA-4.0 | cc by-nc-sa(?: 4\.0)?|attribution-noncommercial-sharealike
+CC-BY-ND-4.0 | cc by-nd(?: 4\.0)?|attribution-noderiv\w*
+CC-BY-SA-4.0 | cc by-sa(?: [34]\.0)?|(?<!commercial-)attribution-sharealike
+CC0-1.0 | cc0(?: 1\.0)?(?: universal)?
+CDDL-1.0 | common development and distribution licen[cs]e
+CECILL-2.1 | cecill(?:[- ]2(?:\.1)?)?
+ClArtistic | clarified artistic licen[cs]e
+CPAL-1.0 | common public attribution licen[cs]e
+CPL-1.0 | common public licen[cs]e
+ECL-2.0 | educational community licen[cs]e
+EFL-2.0 | eiffel forum licen[cs]e
+EPL-1.0 | epl-1\.0
+EPL-2.0 | eclipse public licen[cs]e
+Elastic-2.0 | elastic licen[cs]e
+EUPL-1.2 | european union public licen[cs]e
+FTL | freetype(?: project)? licen[cs]e
+GFDL-1.3 | (?:gnu )?free documentation licen[cs]e
+GPL-1.0 | general public licen[cs]e,? version 1
+GPL-2.0 | (?<!lesser\s)(?<!affero\s)general public licen[cs]e,? v(?:ersion|\.)? ?2
+GPL-3.0 | (?<!lesser\s)(?<!affero\s)general public licen[cs]e,? v(?:ersion|\.)? ?3
+HPND | historical permission notice and disclaimer
+ICU | icu licen[cs]e
+IJG | independent jpeg group
+IPL-1.0 | ibm public licen[cs]e
+ISC | isc licen[cs]e
+JSON | json licen[cs]e
+LGPL-2.1 | (?:gnu )?lesser general public licen[cs]e,? v(?:ersion|\.)? ?2(?:\.1)?
+LGPL-3.0 | (?:gnu )?lesser general public licen[cs]e,? v(?:ersion|\.)? ?3
+Libpng | libpng licen[cs]e
+LPPL-1.3c | latex project public licen[cs]e
+MIT | (?:the )?mit licen[cs]e
+MIT-0 | mit no attribution(?: licen[cs]e)?
+MirOS | miros licen[cs]e
+MPL-1.1 | mozilla public licen[cs]e 1\.1
+MPL-2.0 | mozilla public licen[cs]e(?:,? v(?:ersion|\.)? ?2(?:\.0)?)?
+MS-PL | microsoft public licen[cs]e
+MS-RL | microsoft reciprocal licen[cs]e
+MulanPSL-2.0 | mulan psl(?: v2)?|mulan permissive software licen[cs]e
+NCSA | university of illinois/ncsa open source licen[cs]e
+NPL-1.1 | netscape public licen[cs]e
+ODbL-1.0 | open database licen[cs]e
+ODC-By-1.0 | open data commons attribution licen[cs]e
+OFL-1.1 | (?:sil )?open font licen[cs]e
+OpenSSL | openssl licen[cs]e
+OSL-3.0 | open software licen[cs]e
+PDDL-1.0 | public domain dedication and licen[cs]e
+PHP-3.01 | php licen[cs]e
+PostgreSQL | postgresql licen[cs]e
+PSF-2.0 | python software foundation licen[cs]e
+QPL-1.0 | q public licen[cs]e
+Ruby | ruby licen[cs]e
+SISSL | sun industry standards source licen[cs]e
+SSPL-1.0 | server side public licen[cs]e
+Unlicense | (?:the )?unlicense
+UPL-1.0 | universal permissive licen[cs]e
+Vim | vim licen[cs]e
+W3C | w3c software(?: notice and)? licen[cs]e
+WTFPL | wtfpl
+X11 | x11 licen[cs]e
+Zlib | zlib licen[cs]e
+ZPL-2.1 | zope public licen[cs]e
 """
 
-_NOTICE = r"(?:licen[cs]ed|released|distributed|available|published|provided|made available|covered)\s+(?:to you\s+)?(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:gnu\s+)?"
+_NOTICE = "(?:licen[cs]ed|released|distributed|available|published|provided|made available|covered) (?:to you )?(?:under|by) (?:the )?(?:terms of )?(?:the )?(?:gnu )?"
 
 
 class Rule(NamedTuple):
     label: str
     priority: int
-    keyword: str
+    keywords: tuple[frozenset[str], ...]
     pattern: re.Pattern
 
 
@@ -129,28 +130,52 @@ class Detection(NamedTuple):
     label: str
 
 
+#: White space between two words, over the start of a comment line too.
+_GAP = r"(?:\s+|\s*\n\s*[*#;%!>/-]+\s*)"
+
+
+def needed_keywords(expression: str) -> tuple[frozenset[str], ...]:
+    """For each choice of an expression, up to three parts of words that all of its matches contain."""
+    flat, before = expression, None
+    while flat != before:
+        flat, before = re.sub(r"\([^()]*\)(?:[?*+]|\{[^}]*\})?\??", "\0", flat), flat
+    found = []
+    for choice in flat.split("|"):
+        fixed = re.sub(r"(?:\\.|\[[^]]*\])(?:[?*+]|\{[^}]*\})?\??|.(?:[?*]|\{[^}]*\})\??", "\0", choice)
+        parts = sorted(set(re.findall(r"[^\0\s,]+", fixed)), key=lambda w: (-len(w), w))
+        found.append(frozenset([w for w in parts if len(w) > 2][:3] or parts[:1]))
+    return tuple(found)
+
+
+def _spaced(expression: str) -> str:
+    """An expression whose blanks match any gap between words."""
+    return re.sub(r"\[- \]| ", lambda m: _GAP if m[0] == " " else f"(?:-|{_GAP})", expression)
+
+
 @once
 def license_rules() -> tuple[Rule, ...]:
     """All rules by falling priority."""
     found = []
     for line in LICENSES.strip().splitlines():
-        name, keyword, pattern = line.split(" | ", 2)
-        label, word = name.lower(), pattern.replace(" ?", r"\s*").replace(" ", r"\s+").replace(r"[-\s+]", r"[-\s]")
+        name, expression = line.split(" | ", 1)
+        label, word, keywords = name.lower(), _spaced(expression), needed_keywords(expression)
         found += [
-            Rule(label, 3, "spdx-license-identifier", re.compile(rf"spdx-license-identifier:\s*{re.escape(label)}(?:-only|-or-later|\+)?(?![\w.-])")),
-            Rule(label, 2, keyword, re.compile(rf"{_NOTICE}(?:{word})(?!\w)")),
-            Rule(label, 1, keyword, re.compile(rf"(?<!\w)(?:{word})(?!\w)")),
+            Rule(label, 3, needed_keywords("spdx-license-identifier"), re.compile(rf"spdx-license-identifier:\s*{re.escape(label)}(?:-only|-or-later|\+)?(?![\w.-])")),
+            Rule(label, 2, keywords, re.compile(rf"{_spaced(_NOTICE)}(?:{word})(?!\w)")),
+            Rule(label, 1, keywords, re.compile(rf"(?<!\w)(?:{word})(?!\w)")),
         ]
     return tuple(sorted(found, key=lambda r: -r.priority))
 
 
 @once
-def _prefilter() -> tuple[ahocorasick.Automaton, dict[str, list[Rule]]]:
-    by_keyword: dict[str, list[Rule]] = {}
+def _prefilter() -> tuple[ahocorasick.Automaton, dict[str, list[tuple[frozenset[str], Rule]]]]:
+    """The search for all keywords, and the rules by the longest keyword of each choice."""
+    by_keyword: dict[str, list[tuple[frozenset[str], Rule]]] = {}
     for rule in license_rules():
-        by_keyword.setdefault(rule.keyword, []).append(rule)
+        for words in rule.keywords:
+            by_keyword.setdefault(max(sorted(words), key=len), []).append((words, rule))
     automaton = ahocorasick.Automaton()
-    for keyword in {*by_keyword, *(max(p.split(), key=len) for p in PHRASES if p != "cc by"), "cc"}:
+    for keyword in {*(w for r in license_rules() for words in r.keywords for w in words), *(max(p.split(), key=len) for p in PHRASES if p != "cc by"), "cc"}:
         automaton.add_word(keyword, keyword)
     automaton.make_automaton()
     return automaton, by_keyword
@@ -167,7 +192,7 @@ def without_contained(found: list[Detection]) -> list[Detection]:
 
 def scan(lowered: str, keywords: set[str]) -> list[Detection]:
     """Detections in a text in lower case that has these keywords."""
-    rules = [rule for keyword in keywords for rule in _prefilter()[1].get(keyword, ())]
+    rules = {rule for keyword in keywords for words, rule in _prefilter()[1].get(keyword, ()) if words <= keywords}
     return without_contained([Detection(m.start(), m.end(), r.priority, r.label) for r in rules for m in r.pattern.finditer(lowered)])
 
 

@@ -37,6 +37,55 @@ def test_higher_rules_suppress_what_they_contain():
     assert len(license_rules.license_rules()) > 200
 
 
+def _matches(parsed, gap: str, last: bool) -> list[str]:
+    """Texts that a parsed expression matches: all choices, each optional part left out and put in."""
+    texts = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            more = [chr(value)]
+        elif kind == "IN":
+            literals = [chr(v) for k, v in value if str(k) == "LITERAL"]
+            more = [literals[-last] if literals else gap]
+        elif kind == "BRANCH":
+            more = [t for choice in value[1] for t in _matches(choice, gap, last)]
+        elif kind == "SUBPATTERN":
+            more = _matches(value[3], gap, last)
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            once = _matches(value[2], gap, last)
+            more = [t * value[0] for t in once] if value[0] else ["", *once]
+        else:
+            more = [""]
+        texts = list(dict.fromkeys(a + b for a in texts for b in more))
+    return texts
+
+
+@pytest.mark.parametrize("gap, last", [(" ", False), ("\n", True), ("\n * ", True)])
+def test_keywords_let_all_matches_through(gap, last):
+    search = license_rules._prefilter()[0]
+    for line in license_rules.LICENSES.strip().splitlines():
+        label, expression = line.lower().split(" | ", 1)
+        pattern = re.compile(license_rules._spaced(expression))
+        for text in _matches(re._parser.parse(expression), gap, last):
+            text = text.replace(" ", gap)
+            if pattern.fullmatch(text):
+                keywords = {k for _, k in search.iter(text)}
+                assert any(words <= keywords for words in license_rules.needed_keywords(expression)), (label, text)
+
+
+def test_wrapped_notices_and_both_spellings(spark):
+    texts = {
+        "GNU General Public\nLicense, version 2": "gpl-2.0",
+        "the MIT\nLicense": "mit",
+        "Mozilla\nPublic License 2.0": "mpl-2.0",
+        "MIT licence": "mit",
+        "# under the Apache\n# License, Version 2.0": "apache-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.labels for r in license_rules.scan_licenses(docs).collect()}
+    assert all(label in found[i] for i, label in enumerate(texts.values())), found
+
+
 @pytest.mark.parametrize("rows", [0, 1, 7, 800])
 def test_shards_are_even_and_slots_gapless(spark, rows):
     docs = spark.range(rows).withColumn("slot", F.lit("old"))
