@@ -62,17 +62,50 @@ def _matches(parsed, gap: str, last: bool) -> list[str]:
 
 @pytest.mark.parametrize("gap, last", [(" ", False), ("\n", True), ("\n * ", True)])
 def test_keywords_let_all_matches_through(gap, last):
-    search = license_rules._prefilter()[0]
-    for line in license_rules.LICENSES.strip().splitlines():
+    for line in [*license_rules.LICENSES.strip().splitlines(), *license_rules.WORDINGS.strip().splitlines()]:
         label, expression = line.lower().split(" | ", 1)
         pattern = re.compile(license_rules._spaced(expression))
         for text in _matches(re._parser.parse(expression), gap, last):
             text = text.replace(" ", gap)
             if pattern.fullmatch(text):
-                keywords = {k for _, k in search.iter(text)}
+                keywords = license_rules.keywords_in(text)
                 assert any(words <= keywords for words in license_rules.needed_keywords(expression)), (label, text)
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD_TEXT = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice.
+ * 2. Redistributions in binary form must reproduce the above copyright notice."""
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above copyright notice"""
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        (MIT_TEXT, ["mit"]),
+        (BSD_TEXT, ["bsd-2-clause"]),
+        (BSD_TEXT + "\n * 3. Neither the name of the owner nor", ["bsd-3-clause"]),
+        (ISC_TEXT, ["isc"]),
+        ("the GNU General Public License as published by\nthe Free Software Foundation, either version 3", ["gpl-3.0"]),
+        ("GPLv3", ["gpl-3.0"]),
+        ("Creative Commons Attribution 4.0", ["cc-by-4.0"]),
+        ("Creative Commons Attribution-ShareAlike 3.0", ["cc-by-sa-3.0"]),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", ["mit", "apache-2.0"]),
+        ("SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) AND Python-2.0", ["gpl-2.0", "python-2.0"]),
+        ("SPDX-License-Identifier: see below", []),
+        ("a simple example of the limits, according to the committee", []),
+    ],
+)
+def test_texts_short_names_and_expressions(text, labels):
+    lowered = text.lower()
+    assert [d.label for d in license_rules.scan(lowered, license_rules.keywords_in(lowered))] == labels
+
+
 def test_wrapped_notices_and_both_spellings(spark):
     texts = {
         "GNU General Public\nLicense, version 2": "gpl-2.0",
