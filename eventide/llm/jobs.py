@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import hash_ring, language_id, language_model, license_rules, line_dedup, link_trust, phrase_index, piece_codec, set_join, spot_signatures
-from eventide.llm.shared import table
+from eventide.llm.shared import broadcast_if_small, stored, table
 
 
 #: SentencePiece model in the folder of tokenizer files that the environment names.
@@ -62,8 +62,13 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of documents and of their edited texts, with the likeness of each to its edit and to the next document."""
-    found = spot_signatures.fingerprint_edits(table(spark, base_dir, "documents"))
+    """Fingerprints of documents and of their edited texts, with the likeness of each to its edit and to the next document.
+
+    ``class_id`` is the smallest ``doc_id`` among a document and all that are like it.
+    """
+    docs = table(spark, base_dir, "documents")
+    classes = stored(spot_signatures.find_classes(docs), "spot-classes")
+    found = spot_signatures.fingerprint_edits(docs).join(broadcast_if_small(classes, classes.count()), "doc_id", "left")
     return found.select(
         "doc_id",
         "n_chars",
@@ -72,6 +77,7 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
         spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
     )
 
 

@@ -3,7 +3,8 @@
 Wherever a common word (an anchor) stands, it and the next content words form a
 chain, and the set of all chains is the document's fingerprint. Sets are
 partitioned by their length, and pairs are compared by Jaccard only if their
-partitions and lengths let them reach the likeness asked for.
+partitions and lengths let them reach the likeness asked for. ``find_classes``
+finds all documents that are alike.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.components import connected_components
+from eventide.llm.shared import stored
+
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
     "the a an of and to in is was that it for on with as be at by this "
@@ -21,6 +25,9 @@ ANCHORS = (
     "el los las una y en es por con del"
 ).split()
 
+#: Signatures, the most common of a sample, that the search for similar sets looks at last.
+COMMON = 2000
+
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -64,7 +71,7 @@ def fingerprint(sets: Column) -> Column:
 
 def length_partition(sets: Column, least: float) -> Column:
     """Number of the partition of a set's length; sets two partitions apart are less alike than ``least``."""
-    return F.floor(F.log(F.greatest(F.size(sets), F.lit(1)).cast("double")) / -math.log(least)).cast("int")
+    return F.floor(F.log(F.greatest(F.size(sets), F.lit(1)).cast("double")) / -math.log(least) + 1e-9).cast("int")
 
 
 def likeness(left: Column, right: Column, least: float = 0.01) -> Column:
@@ -76,6 +83,44 @@ def likeness(left: Column, right: Column, least: float = 0.01) -> Column:
     return F.when(large == 0, 1.0).when(apart | (small < large * least), 0.0).otherwise(exact)
 
 
+def similar_sets(sets: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a, b`` of different sets with a likeness of ``least`` or more.
+
+    ``sets`` has ``set`` (a number that equal sets share) and ``signatures``, sorted. Alike sets share one
+    of their first signatures in any common order, if these are as many as may differ, and one more. The
+    order begins with the rare ones, so that few sets meet at each, and only sets in equal or adjacent
+    length partitions meet.
+    """
+    counts = sets.filter("pmod(set, 16) = 0").select(F.explode("signatures").alias("s")).groupBy("s").count().filter("count > 1")
+    common = [r.s for r in counts.orderBy(F.desc("count")).limit(COMMON).collect()]
+    size = F.size("signatures")
+    ordered = F.concat(F.filter("signatures", lambda s: ~s.isin(common)), F.filter("signatures", lambda s: s.isin(common)))
+    first = F.slice(ordered, F.lit(1), size - F.ceil(size * least - 1e-9).cast("int") + 1)
+    spots = sets.filter(size > 0).select("set", size.alias("n"), length_partition(F.col("signatures"), least).alias("part"), F.explode(first).alias("s")).distinct()
+    larger = spots.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.explode(F.array("part", F.col("part") - 1)).alias("part"), "s")
+    met = spots.join(larger, ["s", "part"]).filter((F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("set") < F.col("b"))))
+    pairs = met.filter(F.col("n") >= F.col("n_b") * least - 1e-9).select(F.col("set").alias("a"), "b").distinct()
+    whole = sets.groupBy("set").agg(F.first("signatures").alias("signatures"))
+    both = pairs.join(whole.select(F.col("set").alias("a"), F.col("signatures").alias("left")), "a")
+    both = both.join(whole.select(F.col("set").alias("b"), F.col("signatures").alias("right")), "b")
+    return both.filter(likeness(F.col("left"), F.col("right"), least) >= least).select("a", "b")
+
+
+def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``doc_id, class_id`` of all documents that others are like: the smallest ``doc_id`` that a chain of similar documents reaches.
+
+    ``docs`` has ``doc_id`` and ``text``; null texts count as empty. Two documents are similar if the likeness
+    of their signature sets is ``least`` or more.
+    """
+    # Signatures are below 2^32; shifted by half of that, they fit into four bytes.
+    small = F.transform(signatures(F.coalesce("text", F.lit(""))), lambda s: (s - 2**31).cast("int"))
+    sets = stored(docs.select("doc_id", small.alias("signatures")).withColumn("set", F.xxhash64("signatures")), "spot-signatures")
+    roots = connected_components(similar_sets(sets, least)).withColumnRenamed("node", "set")
+    placed = sets.select("doc_id", "set").join(roots, "set", "left").select("doc_id", F.coalesce("root", "set").alias("root"))
+    classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).filter("n > 1")
+    return placed.join(classes, "root").select("doc_id", "class_id")
+
+
 def _block(key: Column, bounds: list) -> Column:
     """How many of the sorted bounds are below the key; looks at about twice the square root of them."""
     if not bounds:

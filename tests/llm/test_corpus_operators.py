@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from eventide.llm import components, language_model, line_dedup, phrase_index, set_join
+from eventide.llm import components, language_model, line_dedup, phrase_index, set_join, spot_signatures
 
 SCHEMA = "doc_id long, text string"
 
@@ -53,6 +53,18 @@ def _near_copies() -> list[tuple]:
     return list(zip(rng.sample(range(1000), len(texts)), texts, strict=True))
 
 
+def test_similar_documents_equal_all_pairs(spark):
+    rows = [(key, text and re.sub(r"(w\d*[05]) ", r"\1 the ", text)) for key, text in _near_copies()]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sets = {r.doc_id: set(r.s) for r in docs.select("doc_id", spot_signatures.signatures(docs.text).alias("s")).collect()}
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] == sets[b] or len(sets[a] & sets[b]) >= 0.7 * len(sets[a] | sets[b])]
+    groups = _groups(sets, links)
+    alone = {k for k, n in Counter(groups.values()).items() if n == 1}
+    found = {r.doc_id: r.class_id for r in spot_signatures.find_classes(docs, 0.7).collect()}
+    assert found == {k: g for k, g in groups.items() if g not in alone}
+    assert any(sets[a] != sets[b] for a, b in links)
+
+
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     rows = _near_copies()
     sets = {}
