@@ -1,7 +1,8 @@
 """Document fingerprints from spots: content words that follow common words.
 
 Wherever a common word (an anchor) stands, it and the next content words form a
-chain, and the set of all chains is the document's fingerprint. Sets are
+chain, and the set of all chains is the document's fingerprint. Where common words
+are missing, as in other languages or source code, each word begins a chain. Sets are
 partitioned by their length, and pairs are compared by Jaccard only if their
 partitions and lengths let them reach the likeness asked for. ``find_classes``
 finds all documents that are alike.
@@ -28,13 +29,17 @@ ANCHORS = (
 #: Signatures, the most common of a sample, that the search for similar sets looks at last.
 COMMON = 2000
 
+#: Content words in a row from which on each of them begins a chain.
+STRETCH = 12
+
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def signatures(text: Column, chain: int = 2) -> Column:
     """The sorted distinct chains of a text as 32-bit numbers in ``array<bigint>``.
 
-    A text without a whole chain has one signature of all its words, or of its
+    In a stretch of ``STRETCH`` or more content words, and in a text without any
+    anchor, each word begins a chain. A text without a whole chain has one signature of all its words, or of its
     characters if it has no words; an empty or null text has none.
     """
     words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
@@ -44,7 +49,13 @@ def signatures(text: Column, chain: int = 2) -> Column:
         # Before the j-th anchor (from 0) at word i stand i - j content words.
         whole = F.filter(spots, lambda s, j: s["at"] - j + chain <= F.size(content))
         chains = F.transform(whole, lambda s, j: _short(F.xxhash64(s["word"], F.slice(content, s["at"] - j + 1, chain))))
-        return F.array_sort(F.array_distinct(chains))
+        bounds = F.concat(F.array(F.lit(0)), F.transform(spots, lambda s, j: s["at"] - j), F.array(F.size(content)))
+        stretches = F.filter(F.arrays_zip(bounds.alias("a"), F.slice(bounds, 2, F.size(spots) + 1).alias("b")), lambda s: (s["b"] - s["a"] >= STRETCH) | (F.size(spots) == 0))
+        # The last word that begins a chain has as many words behind it as a chain asks for.
+        begins = F.transform(stretches, lambda s: F.struct(s["a"].alias("a"), F.least(s["b"], F.size(content) - chain).alias("b")))
+        begins = F.flatten(F.transform(F.filter(begins, lambda s: s["b"] > s["a"]), lambda s: F.sequence(s["a"] + 1, s["b"])))
+        bare = F.transform(begins, lambda i: _short(F.xxhash64(F.slice(content, i, chain + 1))))
+        return F.array_sort(F.array_distinct(F.concat(chains, bare)))
 
     # One-element arrays hold intermediate results, so that each is worked out once.
     parts = F.transform(

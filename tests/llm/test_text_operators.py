@@ -181,6 +181,15 @@ def test_fingerprints_of_edited_texts(spark):
     assert rows[0].signatures == rows[35].signatures and len(rows[0].signatures) == 5
 
 
+def test_edits_keep_most_signatures_without_common_words(spark):
+    russian = "Мы долго шли через тёмный лес пока старый охотник рассказывал детям сказку про хитрую лису которая однажды украла большую рыбу у глупого медведя"
+    code = "int main void char buffer size read file while count next print value return zero else break close handle free memory"
+    # The second text ends in another language, so common words come in.
+    pairs = [(t, t.rsplit(" ", 4)[0] + " the end of a tale") for t in (russian, code)] + [("шесть слов без общих слов тут", "шесть слов без общих слов там")]
+    frame = spark.createDataFrame(pairs, "a string, b string").select(*[spot_signatures.signatures(F.col(c)).alias(c) for c in "ab"])
+    assert all(r[0] > 0.5 for r in frame.select(spot_signatures.likeness(F.col("a"), F.col("b"))).collect())
+
+
 def test_likeness_is_jaccard(spark):
     pairs = [([], []), ([1], []), ([1, 2, 3], [2, 3, 4]), ([5], [5]), ([1], list(range(500)))]
     frame = spark.createDataFrame(pairs, "a array<long>, b array<long>")
