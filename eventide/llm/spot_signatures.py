@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.shared import stored
+from eventide.llm.shared import broadcast_if_small, stored
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
@@ -107,11 +107,15 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     size = F.size("signatures")
     ordered = F.concat(F.filter("signatures", lambda s: ~s.isin(common)), F.filter("signatures", lambda s: s.isin(common)))
     first = F.slice(ordered, F.lit(1), size - F.ceil(size * least - 1e-9).cast("int") + 1)
-    spots = sets.filter(size > 0).select("set", size.alias("n"), length_partition(F.col("signatures"), least).alias("part"), F.explode(first).alias("s")).distinct()
-    larger = spots.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.explode(F.array("part", F.col("part") - 1)).alias("part"), "s")
-    met = spots.join(larger, ["s", "part"]).filter((F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("set") < F.col("b"))))
-    pairs = met.filter(F.col("n") >= F.col("n_b") * least - 1e-9).select(F.col("set").alias("a"), "b").distinct()
-    whole = sets.groupBy("set").agg(F.first("signatures").alias("signatures"))
+    # Laid out by signature once; both sides of the join read the same rows.
+    spots = sets.filter(size > 0).select("set", size.alias("n"), length_partition(F.col("signatures"), least).alias("part"), F.explode(first).alias("s"))
+    spots = spots.repartition("s").distinct()
+    larger = spots.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), "s")
+    near = F.col("part_b").between(F.col("part"), F.col("part") + 1) & (F.col("n") >= F.col("n_b") * least - 1e-9)
+    met = spots.join(larger, "s").filter(near & ((F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("set") < F.col("b")))))
+    pairs = stored(met.select(F.col("set").alias("a"), "b").distinct(), "spot-pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    whole = sets.join(broadcast_if_small(asked, asked.count()), "set", "left_semi").groupBy("set").agg(F.first("signatures").alias("signatures"))
     both = pairs.join(whole.select(F.col("set").alias("a"), F.col("signatures").alias("left")), "a")
     both = both.join(whole.select(F.col("set").alias("b"), F.col("signatures").alias("right")), "b")
     return both.filter(likeness(F.col("left"), F.col("right"), least) >= least).select("a", "b")
