@@ -1,23 +1,28 @@
 """Language-model scoring with a weighted backoff automaton.
 
-All words and pairs of words of the training texts are counted, without a
-cutoff. A word ``w`` after ``h`` has the smoothed probability
+All words, pairs and triples of words of the training texts are counted, without
+a cutoff. A word ``w`` after ``g h`` has the smoothed probability
 
+    P(w | g h) = (c(g h w) + k * P(w | h)) / (c(g h) + k)
     P(w | h) = (c(h w) + m * P(w)) / (c(h) + m),    P(w) = (c(w) + 1) / (N + V + 1)
 
 with ``N`` words and ``V`` distinct ones in training and one unknown word. ``m``
-is set so that the model expects new pairs as often as pairs occur only once.
-
-Each word seen in training is a state of an automaton, and each pair seen an
-arc from its first word. Where a state has no arc for a word, its failure arc
-leads to the root at the cost ``log(m / (c(h) + m))``, and the root has an arc for
-any word. One pass from left to right carries the state and adds up the weights.
+is set so that the model expects new pairs as often as pairs occur only once, and
+``k`` likewise for triples. The first word of a text has only the text's begin before it.
+
+Words and pairs are the states of an automaton; each pair seen in training is an
+arc from its first word, and each triple one from its first pair. Where a pair has
+no arc for a word, its failure arc leads to its last word at the cost
+``log(k / (c(g h) + k))``; that of a word leads to the root at the cost
+``log(m / (c(h) + m))``, and the root has an arc for any word. One pass from left to right carries the state and adds up the weights.
 The counts are never in one place: each block of texts gets those of its own
-words and pairs, and builds the part of the automaton that it walks.
+words, pairs and triples, and builds the part of the automaton that it walks.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +34,7 @@ from eventide.llm.token_blocks import count_elsewhere, elsewhere, read_block, wr
 #: Token behind each text; a text begins in the state that follows it.
 END = np.uint64(0x456E642D6F662D31)
 
-WORDS, PAIRS = 1, 2
+WORDS, PAIRS, TRIPLES = 1, 2, 3
 
 
 def _tokens(batch: pa.RecordBatch | pa.Table, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,17 +49,26 @@ def _tokens(batch: pa.RecordBatch | pa.Table, i: int) -> tuple[np.ndarray, np.nd
     return tokens, join_hashes(before, tokens), ends
 
 
+def _triples(tokens: np.ndarray, pairs: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all tokens but the first of each text, and the triple that each makes with the pair before."""
+    later = np.ones(len(tokens), bool)
+    later[np.concatenate([[0], ends[:-1]])[: len(ends)]] = False
+    places = np.flatnonzero(later)
+    return places, join_hashes(pairs[places - 1], tokens[places])
+
+
 def _training_counts(batch: pa.RecordBatch | pa.Table, i: int):
-    """Distinct words and pairs of a block, with their counts in training texts."""
+    """Distinct words, pairs and triples of a block, with their counts in training texts."""
     tokens, pairs, ends = _tokens(batch, i)
     train = np.repeat([r["train"] for r in batch.column("rows")[i].as_py()], np.diff(ends, prepend=0)).astype(np.float64)
-    for kind, keys in ((WORDS, tokens), (PAIRS, pairs)):
+    places, triples = _triples(tokens, pairs, ends)
+    for kind, keys, weights in ((WORDS, tokens, train), (PAIRS, pairs, train), (TRIPLES, triples, train[places])):
         distinct, where = np.unique(keys, return_inverse=True)
-        yield kind, distinct, np.bincount(where, train, len(distinct)).astype(np.int64)
+        yield kind, distinct, np.bincount(where, weights, len(distinct)).astype(np.int64)
 
 
 def smoothing(words: np.ndarray, sums: np.ndarray, once: float) -> float:
-    """The ``m`` with which words (numbers and summed counts by size) are expected to be followed by ``once`` new words."""
+    """The ``m`` with which words, or pairs (numbers and summed counts by size) are expected to be followed by ``once`` new words."""
     mean, total = sums[words > 0] / words[words > 0], sums[words > 0]
     low, high = 1e-3, 1e9
     for _ in range(60):
@@ -63,13 +77,23 @@ def smoothing(words: np.ndarray, sums: np.ndarray, once: float) -> float:
     return low
 
 
-def walk(tokens: list[int], width: int, arcs: dict[int, float], fail: list[float], root: list[float], state: int) -> float:
-    """Log-probability of one text; ``state`` is that of the token before it."""
-    total = 0.0
-    for token in tokens:
-        weight = arcs.get(state * width + token)
-        total += fail[state] + root[token] if weight is None else weight
-        state = token
+class Arcs(NamedTuple):
+    """Weights of the arcs out of some states, by ``state * width + token``, and of their failure arcs."""
+
+    weights: dict[int, float]
+    fail: list[float]
+
+
+def walk(tokens: list[int], reached: list[int], width: int, pairs: Arcs, words: Arcs, root: list[float], state: int) -> float:
+    """Log-probability of one text; ``reached`` has the pair that each token completes, ``state`` is the token before the text."""
+    total, pair = 0.0, None
+    for token, following in zip(tokens, reached, strict=True):
+        weight = None if pair is None else pairs.weights.get(pair * width + token)
+        if weight is None:
+            total += 0.0 if pair is None else pairs.fail[pair]
+            weight = words.weights.get(state * width + token)
+        total += words.fail[state] + root[token] if weight is None else weight
+        state, pair = token, following
     return total
 
 
@@ -85,27 +109,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = write_blocks(docs.withColumn("train", F.coalesce("train", F.lit(False))), "text-blocks")
     answers = count_elsewhere(blocks, _training_counts, "ngram-counts")
     histogram = answers.filter("block is null").select("kind", F.posexplode("totals").alias("at", "n")).groupBy("kind", "at").agg(F.sum("n")).collect()
-    sizes = {kind: np.zeros((2, 48)) for kind in (WORDS, PAIRS)}
+    sizes = {kind: np.zeros((2, 48)) for kind in (WORDS, PAIRS, TRIPLES)}
     for kind, at, n in histogram:
         sizes[kind][divmod(at, 48)] = n
     distinct, total = int(sizes[WORDS][0, 1:].sum()), int(sizes[WORDS][1].sum())
     m = smoothing(sizes[WORDS][0, 1:], sizes[WORDS][1, 1:], sizes[PAIRS][0, 1]) if total else 1.0
+    k = smoothing(sizes[PAIRS][0, 1:], sizes[PAIRS][1, 1:], sizes[TRIPLES][0, 1]) if total else 1.0
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         tokens, pairs, ends = _tokens(block, 0)
-        (_, words, own), (_, two, own_two) = _training_counts(block, 0)
+        (_, words, own), (_, two, own_two), (_, three, own_three) = _training_counts(block, 0)
         count, count_two = own + elsewhere(found, WORDS, len(words)), own_two + elsewhere(found, PAIRS, len(two))
+        count_three = own_three + elsewhere(found, TRIPLES, len(three))
         token = np.searchsorted(words, tokens)
         before = np.concatenate([[np.searchsorted(words, END)], token[:-1]])
         chance = (count + 1) / (total + distinct + 1)
-        _, one = np.unique(pairs, return_index=True)
-        seen, one = count_two[count_two > 0], one[count_two > 0]
-        weight = np.log10((seen + m * chance[token[one]]) / (count[before[one]] + m))
-        arcs = dict(zip((before[one] * len(words) + token[one]).tolist(), weight.tolist(), strict=True))
-        root, fail = np.log10(chance), np.log10(m / (count + m))
+        _, one, pair = np.unique(pairs, return_index=True, return_inverse=True)
+        likely, seen = (count_two + m * chance[token[one]]) / (count[before[one]] + m), count_two > 0
+        root, width = np.log10(chance), len(words)
+        arcs = zip((before[one] * width + token[one])[seen].tolist(), np.log10(likely[seen]).tolist(), strict=True)
+        after_word = Arcs(dict(arcs), np.log10(m / (count + m)).tolist())
+        places, triples = _triples(tokens, pairs, ends)
+        at = places[np.unique(triples, return_index=True)[1][count_three > 0]]
+        weight = np.log10((count_three[count_three > 0] + k * likely[pair[at]]) / (count_two[pair[at - 1]] + k))
+        after_pair = Arcs(dict(zip((pair[at - 1] * width + token[at]).tolist(), weight.tolist(), strict=True)), np.log10(k / (count_two + k)).tolist())
         starts, begin = ends - np.diff(ends, prepend=0), int(np.searchsorted(words, END))
-        listed, root_list, fail_list = token.tolist(), root.tolist(), fail.tolist()
-        scores = [walk(listed[a:b], len(words), arcs, fail_list, root_list, begin) for a, b in zip(starts, ends, strict=True)]
+        listed, reached, root_list = token.tolist(), pair.tolist(), root.tolist()
+        scores = [walk(listed[a:b], reached[a:b], width, after_pair, after_word, root_list, begin) for a, b in zip(starts, ends, strict=True)]
         rows = block.column("rows").combine_chunks().flatten()
         added = {
             "n_tokens": pa.array(ends - starts, pa.int64()),

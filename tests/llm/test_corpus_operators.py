@@ -95,15 +95,21 @@ def test_scores_equal_the_formula(spark):
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", _lower(t)), None] for i, t, _ in rows}
     words = Counter(w for i, _, train in rows if train for w in tokens[i])
     pairs = Counter(p for i, _, train in rows if train for p in zip([None, *tokens[i]], tokens[i], strict=False))
+    triples = Counter(t for i, _, train in rows if train for t in zip([None, *tokens[i]], tokens[i], tokens[i][1:], strict=False))
     total = sum(words.values())
     sizes = np.zeros((2, 48))
     for n in words.values():
         sizes[:, n.bit_length()] += 1, n
     m = language_model.smoothing(sizes[0, 1:], sizes[1, 1:], sum(n == 1 for n in pairs.values()))
+    by_pair = np.zeros((2, 48))
+    for n in pairs.values():
+        by_pair[:, n.bit_length()] += (1, n)
+    k = language_model.smoothing(by_pair[0, 1:], by_pair[1, 1:], sum(n == 1 for n in triples.values()))
     for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id int, text string, train boolean").repartition(4)).collect():
         mine = tokens[r.doc_id]
         base = [(words[w] + 1) / (total + len(words) + 1) for w in mine]
         full = [(pairs[h, w] + m * p) / (words[h] + m) for h, w, p in zip([None, *mine], mine, base, strict=False)]
+        full[1:] = [(triples[g, h, w] + k * p) / (pairs[g, h] + k) for g, h, w, p in zip([None, *mine], mine, mine[1:], full[1:], strict=False)]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(mine), sum(w in words for w in mine), total)
         assert r.base_score == pytest.approx(sum(map(math.log10, base)))
         assert r.score == pytest.approx(sum(map(math.log10, full)))
