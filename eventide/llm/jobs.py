@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import hash_ring, language_id, language_model, license_rules, line_dedup, link_trust, phrase_index, piece_codec, set_join, spot_signatures
+from eventide.llm import (
+    filter_audit,
+    hash_ring,
+    language_id,
+    language_model,
+    license_rules,
+    line_dedup,
+    link_trust,
+    phrase_index,
+    piece_codec,
+    quality_rules,
+    set_join,
+    spot_signatures,
+    vector_codes,
+)
 from eventide.llm.shared import broadcast_if_small, stored, table
 
 
@@ -102,3 +116,29 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents as SentencePiece numbers, with the text that these decode to."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return piece_codec.encode_documents(docs, piece_codec.load_pieces(piece_model())).drop("text")
+
+
+def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality measures of each document and whether it is worth keeping.
+
+    Documents of less than ten words, and those of which over a fifth are repeated
+    phrases, go in any case; the learned score decides on the others.
+    """
+    judged = quality_rules.judge_quality(table(spark, base_dir, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(*columns, failed.alias("base_failed"), (~failed & (F.col("score") >= 0.5)).alias("kept"), "score", "objections")
+
+
+def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with the error of each and of each label."""
+    vectors = table(spark, base_dir, "embeddings")
+    book = vector_codes.learn_entries(vectors)
+    return vector_codes.encode_vectors(vectors, book).withColumn("codebooks_sha256", F.lit(vector_codes.entries_digest(book)))
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove from each source, at each step of each order that they can run in."""
+    flags = filter_audit.flag_documents(table(spark, base_dir, "documents"))
+    marked = filter_audit.marked(flags, table(spark, base_dir, "labels"))
+    return filter_audit.audit_filters(marked.withColumnRenamed("source", "part"), "ABCDE", "part", ["good", "toxic"])

@@ -13,6 +13,9 @@ from eventide.sinks.storage import fresh_folder, work_root
 #: Rows of a lookup table up to which it is sent to every executor; beyond it, the join shuffles.
 BROADCAST_ROWS = 200_000
 
+#: Copies of a lookup row, each joined with a share of its key's rows.
+SPREAD = 64
+
 
 def ascii_lower(text: Column) -> Column:
     """A-Z as a-z; all other characters stay."""
@@ -42,3 +45,18 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) ->
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A corpus table, ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{re.sub('/+$', '', base_dir)}/{name}.parquet")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``rows`` with the columns of ``groups``, which has at most one row for each ``key``; null keys match each other.
+
+    A small ``groups`` goes to every executor. Otherwise its rows are copied
+    ``SPREAD`` times and each key's rows are dealt over the copies by ``spread_by``,
+    so that a key with very many rows is joined by many tasks.
+    """
+    count = groups.count()
+    copies = 1 if count <= BROADCAST_ROWS else SPREAD
+    groups = groups.withColumnRenamed(key, "_group").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    rows = rows.withColumn("_row_copy", F.pmod(F.xxhash64(spread_by), F.lit(copies)).cast("int"))
+    met = F.col(key).eqNullSafe(F.col("_group")) & (F.col("_row_copy") == F.col("_copy"))
+    return rows.join(broadcast_if_small(groups, count), met, "left").drop("_group", "_copy", "_row_copy")

@@ -116,6 +116,13 @@ def word_hashes(texts: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(data, begins, ends), np.searchsorted(begins, at)
 
 
+def totals(counted: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sums of ``counted`` between neighbouring bounds ``at``."""
+    sums = np.zeros(len(counted) + 1, np.int64)
+    np.cumsum(counted, out=sums[1:])
+    return np.diff(sums[at])
+
+
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Positions of all elements of several runs, one run behind the other."""
     before = np.cumsum(counts) - counts
