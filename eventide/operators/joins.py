@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +57,13 @@ def asof_lookup(
     table: DataFrame,
     key: str = "key",
     ts: str = "ts",
-    order: str = "log_offset",
+    order: str | Sequence[str] = "log_offset",
     table_value: str = "value",
     out: str = "table_value",
     block_ms: int | None = 60_000,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Attach to each stream row the table value in force at its position.
+    """Attach to each stream row the table value in force at its position, and ``also`` other columns of that table row.
 
     Both inputs form one sequence per key ordered by ``(ts, table first,
     order)``. A table row with a null value deletes the key. The carried
@@ -70,20 +73,19 @@ def asof_lookup(
     force. Stream rows keep all their columns; table rows are not returned.
     """
     stream_cols = stream.columns
+    order = [order] if isinstance(order, str) else list(order)
     s = stream.withColumn("_side", F.lit(1)).withColumn("_tval", F.lit(None).cast("string"))
     t = table.select(
-        F.col(key), F.col(ts), F.col(order), F.col(table_value).cast("string").alias("_tval")
+        key, ts, *order, F.col(table_value).cast("string").alias("_tval"), *[F.col(c).alias(f"_also_{c}") for c in also]
     ).withColumn("_side", F.lit(0))
     merged = s.unionByName(t, allowMissingColumns=True)
-    marker = F.when(
-        F.col("_side") == 0,
-        F.struct(F.col(ts).alias("t"), F.col(order).alias("o"), F.col("_tval").alias("v")),
-    )
+    marker = F.when(F.col("_side") == 0, F.struct(ts, *order, F.col("_tval").alias("v"), *[f"_also_{c}" for c in also]))
     block = time_block(ts, block_ms) if block_ms else None
     scanned = prefix_scan(
-        merged, [key], [ts, "_side", order], [ScanSpec("_in_force", "max", marker, inclusive=True)], block=block
+        merged, [key], [ts, "_side", *order], [ScanSpec("_in_force", "max", marker, inclusive=True)], block=block
     )
-    return scanned.where(F.col("_side") == 1).select(*stream_cols, F.col("_in_force.v").alias(out))
+    found = [F.col(f"_in_force._also_{c}").alias(c) for c in also]
+    return scanned.where(F.col("_side") == 1).select(*stream_cols, F.col("_in_force.v").alias(out), *found)
 
 
 def table_join_changelog(

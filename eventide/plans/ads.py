@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.joins import interval_join
 from eventide.operators.windows import utc_hour
-from eventide.sources.topics import read_records
+from eventide.sources.topics import RECORD_ID, read_records
 
 TABLE = "ad_events"
 BAND_MS = 10_000
@@ -46,7 +46,7 @@ def join_impressions_clicks(spark: SparkSession, base_dir: str, band_ms: int = B
 def campaign_click_through(spark: SparkSession, base_dir: str, band_ms: int = BAND_MS) -> DataFrame:
     """Per campaign: impressions, impressions clicked within the band, pairs and rate."""
     imp = impressions(spark, base_dir).select(
-        F.col("log_offset").alias("imp_id"), "key", "ts", F.substring_index("value", "|", 1).alias("campaign")
+        F.struct(*RECORD_ID).alias("imp_id"), "key", "ts", F.substring_index("value", "|", 1).alias("campaign")
     )
     clicks = _topic(spark, base_dir, "clicks").where(F.col("value").isNotNull()).select("key", "ts")
     pairs = interval_join(imp, clicks, "key", "ts", band_ms, band_ms)
@@ -65,7 +65,7 @@ def campaign_click_through(spark: SparkSession, base_dir: str, band_ms: int = BA
 
 def unattributed_clicks(spark: SparkSession, base_dir: str, band_ms: int = BAND_MS) -> DataFrame:
     """Clicks that no same-key impression explains within the band, per hour and reason."""
-    clicks = _topic(spark, base_dir, "clicks").select(F.col("log_offset").alias("click_id"), "key", "ts")
+    clicks = _topic(spark, base_dir, "clicks").select(F.struct(*RECORD_ID).alias("click_id"), "key", "ts")
     imp = impressions(spark, base_dir).select("key", "ts")
     attributed = interval_join(clicks, imp, "key", "ts", band_ms, band_ms).select("click_id").distinct()
     keys_with_imp = imp.select(F.col("key").alias("_ik")).distinct()
@@ -88,14 +88,14 @@ WHERE l.topic = 'impressions' AND r.topic = 'clicks' AND l.value IS NOT NULL AND
 """
 
 CAMPAIGN_CLICK_THROUGH_SQL = f"""
-WITH i AS (SELECT log_offset, key, ts, split_part(value, '|', 1) AS campaign FROM {_ADS}
+WITH i AS (SELECT partition_id, log_offset, key, ts, split_part(value, '|', 1) AS campaign FROM {_ADS}
            WHERE topic = 'impressions' AND value IS NOT NULL),
 c AS (SELECT key, ts FROM {_ADS} WHERE topic = 'clicks' AND value IS NOT NULL),
-p AS (SELECT i.log_offset, count(c.key) AS n FROM i LEFT JOIN c ON c.key = i.key
-        AND abs(epoch_us(c.ts) // 1000 - epoch_us(i.ts) // 1000) <= 10000 GROUP BY i.log_offset)
+p AS (SELECT i.partition_id, i.log_offset, count(c.key) AS n FROM i LEFT JOIN c ON c.key = i.key
+        AND abs(epoch_us(c.ts) // 1000 - epoch_us(i.ts) // 1000) <= 10000 GROUP BY ALL)
 SELECT campaign, count(*) AS impressions, count(*) FILTER (WHERE n > 0) AS clicked, CAST(sum(n) AS BIGINT) AS pairs,
        (count(*) FILTER (WHERE n > 0))::DOUBLE / count(*) AS ctr
-FROM i JOIN p USING (log_offset) GROUP BY campaign
+FROM i JOIN p USING (partition_id, log_offset) GROUP BY campaign
 """
 
 UNATTRIBUTED_CLICKS_SQL = f"""

@@ -14,8 +14,10 @@ from eventide.functions.payloads import bind_once
 from eventide.functions.text import split_drop_trailing
 from eventide.operators.sessions import session_summaries, sessionize
 from eventide.operators.sketches import distinct_estimate
+from eventide.operators.stateful import run_keyed_steps
 from eventide.operators.windows import assign_hopping, ms_to_ts, utc_hour
 from eventide.sources.topics import read_records
+from eventide.streaming.steps import session_step
 
 TABLE = "click_stream"
 
@@ -88,18 +90,35 @@ def session_click_counts(spark: SparkSession, base_dir: str, gap_ms: int = 5000)
     )
 
 
-def session_click_changes(spark: SparkSession, base_dir: str, gap_ms: int = 5000) -> DataFrame:
-    """After each click (in event-time order per user), the session that now holds it."""
-    s = user_sessions(spark, base_dir, gap_ms)
-    start_ms = F.unix_millis("session_start")
-    return s.select(
+def session_updates(stepped: DataFrame) -> DataFrame:
+    """Rows of the session step under their output key, ``<user>@<session start in ms>``."""
+    return stepped.select(
+        "partition_id",
         "log_offset",
         "key",
-        "session_start",
-        F.col("ts").alias("session_end"),
-        F.concat(F.col("key"), F.lit("@"), start_ms.cast("string")).alias("out_key"),
-        F.col("session_count").alias("count"),
+        F.timestamp_millis("session_start_ms").alias("session_start"),
+        F.timestamp_millis("session_end_ms").alias("session_end"),
+        F.concat_ws("@", "key", F.col("session_start_ms").cast("string")).alias("out_key"),
+        "count",
+    )
+
+
+def session_click_changes(spark: SparkSession, base_dir: str, gap_ms: int = 5000) -> DataFrame:
+    """After each click, in arrival order, the session that now holds it; late clicks extend and merge sessions.
+
+    Clicks that end up in different sessions never meet, so each final session is
+    replayed on its own: a user with very many clicks is spread over as many tasks
+    as they have sessions.
+    """
+    final = user_sessions(spark, base_dir, gap_ms)
+    clicks = final.select(
+        F.concat_ws("@", "key", F.unix_millis("session_start").cast("string")).alias("key"),
+        "partition_id",
+        "log_offset",
+        F.unix_millis("ts").alias("ts_ms"),
     )
+    stepped = run_keyed_steps(clicks, session_step(gap_ms), "key", ["log_offset", "partition_id"])
+    return session_updates(stepped.withColumn("key", F.regexp_replace("key", "@-?[0-9]+$", "")))
 
 
 def shopper_engagement(spark: SparkSession, base_dir: str, gap_ms: int = 5000) -> DataFrame:
@@ -168,13 +187,6 @@ SESSION_CLICK_COUNTS_SQL = _SESSIONS_CTE + """
 SELECT key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS count FROM s GROUP BY key, sid
 """
 
-SESSION_CLICK_CHANGES_SQL = _SESSIONS_CTE + """
-SELECT log_offset, key, min(ts) OVER w AS session_start, ts AS session_end,
-       key || '@' || CAST(epoch_us(min(ts) OVER w) // 1000 AS VARCHAR) AS out_key,
-       count(*) OVER (PARTITION BY key, sid ORDER BY ts, log_offset ROWS UNBOUNDED PRECEDING) AS count
-FROM s WINDOW w AS (PARTITION BY key, sid)
-"""
-
 SHOPPER_ENGAGEMENT_SQL = _SESSIONS_CTE + """,
 g AS (SELECT key, sid, count(*) AS n, epoch_us(max(ts)) // 1000 - epoch_us(min(ts)) // 1000 AS d FROM s GROUP BY key, sid)
 SELECT key, count(*) AS sessions, avg(d)::DOUBLE AS mean_duration_ms, max(d) AS max_duration_ms,

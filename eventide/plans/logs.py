@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import ASCII_SPACE_CLASS, count_ipv4, is_blank, mask_ipv4, split_words, upper_full
 from eventide.operators.windows import utc_hour
-from eventide.sources.topics import read_records
+from eventide.sources.topics import RECORD_ID, read_records
 
 TABLE = "log_lines"
 # Levels recognised as the first word of a line; anything else is OTHER.
@@ -18,16 +20,17 @@ def log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_records(spark, base_dir, TABLE, columns=["key", "value", "ts"])
 
 
-def words_of(df: DataFrame) -> DataFrame:
+def words_of(df: DataFrame, ids: Sequence[str] = ("log_offset",)) -> DataFrame:
     """Drop blank lines, upper-case the rest and emit one row per word.
 
     Words are split at runs of ASCII white space; trailing empty pieces are
-    dropped and a leading empty piece is kept. ``token_pos`` is 0-based.
+    dropped and a leading empty piece is kept. ``token_pos`` is 0-based. The
+    columns ``ids`` tell which record a word is from.
     """
     kept = df.where(~is_blank("value"))
     return kept.select(
-        "log_offset", "key", F.posexplode(split_words(upper_full("value"))).alias("token_pos", "word")
-    ).select("log_offset", F.col("token_pos").cast("int").alias("token_pos"), "key", "word")
+        *ids, "key", F.posexplode(split_words(upper_full("value"))).alias("token_pos", "word")
+    ).select(*ids, F.col("token_pos").cast("int").alias("token_pos"), "key", "word")
 
 
 def clean_log_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,9 +40,9 @@ def clean_log_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each word and the number of distinct lines holding it."""
-    w = clean_log_words(spark, base_dir)
+    w = words_of(log_records(spark, base_dir), RECORD_ID)
     return w.groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("log_offset").alias("lines")
+        F.count(F.lit(1)).alias("occurrences"), F.count_distinct(F.struct(*RECORD_ID)).alias("lines")
     )
 
 

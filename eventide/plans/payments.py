@@ -19,7 +19,7 @@ from eventide.operators.routing import retry_destination
 from eventide.operators.stateful import KeyedStep, run_keyed_steps
 from eventide.operators.windows import utc_date, utc_hour
 from eventide.sinks.storage import completed, fresh_folder
-from eventide.sources.topics import read_records
+from eventide.sources.topics import RECORD_ID, read_records
 
 TABLE = "payment_msgs"
 ALL_TOPICS = ("payments", "retry-1", "retry-2")
@@ -303,11 +303,30 @@ def delivery_trace_step() -> KeyedStep:
     )
 
 
+def resend_gap_step() -> KeyedStep:
+    """User function: the number of each copy of a payment and the time since the one before it."""
+
+    def step(key, state, row):
+        copies, previous = state
+        partition, offset, ts_ms = row
+        copies = (copies or 0) + 1
+        return (copies, ts_ms), [(partition, offset, key, copies, None if previous is None else ts_ms - previous)]
+
+    return KeyedStep(
+        inputs=["partition_id", "log_offset", "ts_ms"],
+        state_schema=T.StructType.fromDDL("copies long, previous_ms long"),
+        output_schema=T.StructType.fromDDL("partition_id int, log_offset long, key string, copy_no long, gap_ms long"),
+        initial=(None, None),
+        step=step,
+        name="resend_gap",
+    )
+
+
 def stateful_transform_user_function(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run a user step function over each transaction's records in arrival order."""
     df = payment_records(spark, base_dir).where(F.col("key").isNotNull())
-    staged = df.select("key", "log_offset", F.unix_millis("ts").alias("ts_ms"))
-    return run_keyed_steps(staged, delivery_trace_step(), "key", ["log_offset"])
+    staged = df.select("key", *RECORD_ID, F.unix_millis("ts").alias("ts_ms"))
+    return run_keyed_steps(staged, delivery_trace_step(), "key", ["log_offset", "partition_id", "topic"])
 
 
 # Oracle SQL (DuckDB) for the exactly stated payment jobs.

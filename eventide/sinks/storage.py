@@ -39,14 +39,15 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/eventide/{job}/run-{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path for it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
@@ -57,7 +58,7 @@ def completed(spark: SparkSession, path: str) -> bool:
 
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed versions of a versioned table, in increasing order."""
-    fs, p = _fs(spark, table_dir)
+    fs, p = file_system(spark, table_dir)
     if not fs.exists(p):
         return []
     versions = []

@@ -115,11 +115,3 @@ def read_records(
 
 def read_view_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VIEW_REQUEST_SCHEMA).parquet(path)
-
-
-def union_topics(*frames: DataFrame) -> DataFrame:
-    """Merge several streams into one, keeping every row (duplicates included)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
