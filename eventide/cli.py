@@ -8,6 +8,9 @@ all committed by one write. Jobs that reject malformed records write them,
 raw, to ``--dead-letter``. Re-keyed output is hash-partitioned by the new key
 so that equal keys share a partition. The Spark session comes from the
 environment (``spark-submit`` settings or a local default).
+
+With ``--records``, a job writes keyed records to named topics instead (see
+``eventide.plans.topic_jobs``); ``--topic orders=shop.orders`` names a topic that it reads or writes.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from eventide.plans import ads, catalog, clicks, devices, ingest, logs, loyalty, payments, preferences, profiles, rides, towers
+from eventide.plans.topic_jobs import write_records
 
 MODULES = (towers, clicks, payments, catalog, ads, loyalty, rides, preferences, logs, devices, ingest, profiles)
 
@@ -83,6 +87,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="folder to write the result to")
     parser.add_argument("--dead-letter", help="folder for rejected records of jobs that quarantine input")
     parser.add_argument("--mode", default="overwrite", choices=["overwrite", "append", "error"])
+    parser.add_argument("--records", action="store_true", help="write keyed records, by topic, instead of the result's columns")
+    parser.add_argument("--topic", action="append", default=[], metavar="NAME=ACTUAL", help="actual name of a topic, read or written")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -92,6 +98,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.input or not args.output:
         parser.error("need a known job, --input and --output")
     spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
+    for name, actual in (t.split("=", 1) for t in args.topic):
+        spark.conf.set(f"eventide.topic.{name}", actual)
+    if args.records:
+        write_records(spark, args.job, args.input, args.output, args.mode)
+        return 0
     result = jobs[args.job](spark, args.input)
     if args.job in KEYED_OUTPUTS:
         result = result.repartition(KEYED_OUTPUTS[args.job])

@@ -9,6 +9,8 @@ force when each order arrived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 from eventide.functions.payloads import json_object_fields
 from eventide.functions.text import upper_full
 from eventide.operators.joins import asof_lookup, replicated_lookup
+from eventide.operators.scan import ScanSpec, prefix_scan, time_block
 from eventide.sinks.storage import fresh_folder, job_folder, read_latest, write_version
 from eventide.sources.tables import latest_per_key, table_snapshot
 from eventide.sources.topics import read_records
@@ -108,6 +111,20 @@ def upsert_product_snapshot(
     return read_latest(spark, folder, _STORED_CATALOG).where(F.col("name").isNotNull())
 
 
+def product_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which name each product had, from when to when. Changes to the name already in force start no new interval."""
+    changes = product_changes(spark, base_dir)
+    # Of several changes at one time only the last counts.
+    last = F.max_by(F.struct("value"), F.struct("log_offset", "partition_id"))
+    changes = changes.groupBy("key", "ts").agg(last["value"].alias("value"))
+    block = time_block("ts", 3_600_000)
+    before = ScanSpec("before", "max", F.struct("ts", "value"), inclusive=False)
+    turns = prefix_scan(changes, ["key"], ["ts"], [before], block=block).where(~F.col("value").eqNullSafe(F.col("before.value")))
+    turns = prefix_scan(turns, ["key"], ["ts"], [ScanSpec("valid_to", "min", F.col("ts"), inclusive=False)], block=block, descending=True)
+    named = turns.where(F.col("value").isNotNull())
+    return named.select(F.col("key").alias("product_id"), F.col("value").alias("name"), F.col("ts").alias("valid_from"), "valid_to")
+
+
 def orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of topic ``orders`` with a value (the ordered product id)."""
     return read_records(spark, base_dir, ORDERS_TABLE, topics=("orders",), columns=["key", "value", "ts"]).where(
@@ -122,14 +139,15 @@ def product_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("product_id", "name", "orders", F.col("key").isNotNull().alias("in_catalog"))
 
 
-def enrich_orders_global_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+def enrich_orders_global_catalog(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Attach the current product name to every order, keeping the order key."""
-    o = orders(spark, base_dir).select("log_offset", F.col("key").alias("order_key"), F.col("value").alias("product_id"))
+    o = orders(spark, base_dir).select("log_offset", F.col("key").alias("order_key"), F.col("value").alias("product_id"), *also)
     joined = replicated_lookup(o, catalog(spark, base_dir).select("key", "name"), F.col("product_id"), "key")
     return joined.select(
         "log_offset",
         F.col("order_key").alias("key"),
         F.concat(F.coalesce("name", F.lit("unknown")), F.lit(":"), F.col("product_id")).alias("value"),
+        *also,
     )
 
 
@@ -141,13 +159,14 @@ def orders_with_name_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
     return asof_lookup(o, product_changes(spark, base_dir), out="name")
 
 
-def enrich_orders_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+def enrich_orders_by_product(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Orders keyed by product id, each joined to the name in force when it arrived."""
     e = orders_with_name_in_force(spark, base_dir)
     return e.select(
         "log_offset",
         "key",
         F.concat(F.col("key"), F.lit(":"), F.coalesce("name", F.lit("null"))).alias("value"),
+        *also,
     )
 
 
@@ -157,14 +176,14 @@ def enrich_orders_keep_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.select("log_offset", F.col("order_key").alias("key"), F.col("key").alias("product_id"), F.col("name").alias("value"))
 
 
-def join_shipments_products(spark: SparkSession, base_dir: str) -> DataFrame:
+def join_shipments_products(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Tag shipment events with the product name in force, dropping those without one."""
     s = read_records(spark, base_dir, ORDERS_TABLE, topics=("shipments",), columns=["key", "value", "ts"]).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
     e = asof_lookup(s.select("log_offset", "key", "value", "ts"), product_changes(spark, base_dir), out="name")
     return e.where(F.col("name").isNotNull()).select(
-        "log_offset", "key", F.concat(F.col("value"), F.lit("|"), F.col("name")).alias("value")
+        "log_offset", "key", F.concat(F.col("value"), F.lit("|"), F.col("name")).alias("value"), *also
     )
 
 
@@ -231,16 +250,16 @@ def enrich_json_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def outbox_rows(df: DataFrame) -> DataFrame:
+def outbox_rows(df: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each order twice, once per destination, with the upper-cased value."""
     dest = F.explode(F.array(*[F.lit(d) for d in OUTBOX_DESTINATIONS]))
-    return df.select("log_offset", dest.alias("destination"), "key", upper_full("value").alias("value"))
+    return df.select("log_offset", dest.alias("destination"), "key", upper_full("value").alias("value"), *also)
 
 
-def outbox_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def outbox_orders(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Orders upper-cased and delivered to the processed and outbox destinations."""
     o = read_records(spark, base_dir, ORDERS_TABLE, topics=("orders",), columns=["key", "value", "ts"])
-    return outbox_rows(o)
+    return outbox_rows(o, also)
 
 
 def write_outbox(rows: DataFrame, output_dir: str) -> None:
@@ -352,3 +371,10 @@ cat AS (SELECT key, arg_max({{'v': value}}, log_offset).v AS name FROM {_PRODUCT
 SELECT dec.log_offset, dec.key, coalesce(cat.name, 'unknown') || ':' || CAST(dec.qty AS VARCHAR) AS value
 FROM dec LEFT JOIN cat ON cat.key = dec.product_id WHERE dec.qty IS NOT NULL
 """
+
+PRODUCT_NAME_HISTORY_SQL = f"""
+WITH last AS (SELECT key, ts, arg_max({{'v': value}}, (log_offset, partition_id)).v AS value FROM {_PRODUCTS} GROUP BY key, ts),
+turns AS (SELECT * FROM last QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY key ORDER BY ts)),
+spans AS (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY ts) AS valid_to FROM turns)
+SELECT key AS product_id, value AS name, ts AS valid_from, valid_to FROM spans WHERE value IS NOT NULL
+"""

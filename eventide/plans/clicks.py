@@ -7,15 +7,19 @@ into runs separated by at most five seconds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.payloads import bind_once
 from eventide.functions.text import split_drop_trailing
+from eventide.operators.folds import Fold, fold_by_key
+from eventide.operators.scan import time_block
 from eventide.operators.sessions import session_summaries, sessionize
 from eventide.operators.sketches import distinct_estimate
 from eventide.operators.stateful import run_keyed_steps
-from eventide.operators.windows import assign_hopping, ms_to_ts, utc_hour
+from eventide.operators.windows import assign_hopping, ms_to_ts, utc_date, utc_hour
 from eventide.sources.topics import read_records
 from eventide.streaming.steps import session_step
 
@@ -58,10 +62,10 @@ def rekey_by_user(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def rekey_clicks_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+def rekey_clicks_by_user(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Re-key page clicks from session id to the user id held in the value."""
     good, _ = rekey_by_user(clicks(spark, base_dir))
-    return good.select("log_offset", "old_key", "key", "value")
+    return good.select("log_offset", "old_key", "key", "value", *also)
 
 
 def user_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,6 +137,42 @@ def shopper_engagement(spark: SparkSession, base_dir: str, gap_ms: int = 5000) -
     )
 
 
+def _steps_between(earlier: F.Column, later: F.Column) -> F.Column:
+    """Which parts of "product, then cart, then checkout" two stretches of a visit hold together."""
+
+    def either(part: str, *across: tuple[str, str]) -> F.Column:
+        found = earlier[part] | later[part]
+        for first, second in across:
+            found = found | (earlier[first] & later[second])
+        return found.alias(part)
+
+    return F.struct(
+        F.least(earlier["start"], later["start"]).alias("start"),
+        either("p"),
+        either("c"),
+        either("k"),
+        either("pc", ("p", "c")),
+        either("ck", ("c", "k")),
+        either("pck", ("p", "ck"), ("pc", "k")),
+    )
+
+
+def _one_page(click: F.Column) -> F.Column:
+    here = [F.startswith(click["page"], F.lit(prefix)).alias(part) for part, prefix in (("p", "/p/"), ("c", "/cart"), ("k", "/checkout"))]
+    return F.struct(click["ts"].alias("start"), *here, *[F.lit(False).alias(part) for part in ("pc", "ck", "pck")])
+
+
+def checkout_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, visits that viewed a product, then reached the cart, then the checkout; a visit is one session key."""
+    good = user_clicks(spark, base_dir).where(F.col("old_key").isNotNull())
+    pages = good.select(F.col("old_key").alias("visit"), "ts", "log_offset", "partition_id", F.struct("ts", F.col("value").alias("page")).alias("click"))
+    found = fold_by_key(pages, {"seen": Fold(_steps_between, _one_page)}, time_block("ts", 3_600_000), "visit", "click", ["ts", "log_offset", "partition_id"])
+    counts = {"viewed_product": "p", "reached_cart": "pc", "reached_checkout": "pck"}
+    return found.groupBy(utc_date("seen.start").alias("day")).agg(
+        F.count("*").alias("visits"), *[F.count_if(F.col(f"seen.{part}")).alias(name) for name, part in counts.items()]
+    )
+
+
 def visit_surge_windows(spark: SparkSession, base_dir: str, size_ms: int = 60_000, step_ms: int = 30_000) -> DataFrame:
     """Site-wide visits per hopping window, compared with the window one size earlier.
 
@@ -167,7 +207,7 @@ def approx_distinct_users_hourly(spark: SparkSession, base_dir: str, lg_config_k
 _USERS_CTE = """
 WITH r AS (SELECT DISTINCT topic, partition_id, log_offset, key, value, ts FROM click_stream),
 p AS (SELECT *, string_split(rtrim(value, ':'), ':') AS parts FROM r WHERE value IS NOT NULL),
-u AS (SELECT log_offset, key AS old_key, parts[1] AS key, parts[2] AS value, ts FROM p WHERE len(parts) >= 2)
+u AS (SELECT log_offset, partition_id, key AS old_key, parts[1] AS key, parts[2] AS value, ts FROM p WHERE len(parts) >= 2)
 """
 
 REKEY_CLICKS_BY_USER_SQL = _USERS_CTE + "SELECT log_offset, old_key, key, value FROM u"
@@ -203,3 +243,13 @@ SELECT make_timestamp(c.ws * 1000) AS window_start, c.visits, coalesce(p.visits,
        CASE WHEN coalesce(p.visits, 0) > 0 THEN c.visits / p.visits END::DOUBLE AS ratio
 FROM c LEFT JOIN c AS p ON p.ws = c.ws - 60000
 """
+
+CHECKOUT_FUNNEL_SQL = _USERS_CTE + """,
+v AS (SELECT old_key, value, ts, (ts, log_offset, partition_id) AS place FROM u WHERE old_key IS NOT NULL),
+viewed AS (SELECT old_key, min(place) AS place FROM v WHERE starts_with(value, '/p/') GROUP BY 1),
+cart AS (SELECT v.old_key, min(v.place) AS place FROM v JOIN viewed USING (old_key) WHERE starts_with(value, '/cart') AND v.place > viewed.place GROUP BY 1),
+paid AS (SELECT DISTINCT v.old_key FROM v JOIN cart USING (old_key) WHERE starts_with(value, '/checkout') AND v.place > cart.place),
+visits AS (SELECT old_key, CAST(min(ts) AS DATE) AS day FROM v GROUP BY 1)
+SELECT day, count(*) AS visits, count(viewed.old_key) AS viewed_product, count(cart.old_key) AS reached_cart, count(paid.old_key) AS reached_checkout
+FROM visits LEFT JOIN viewed USING (old_key) LEFT JOIN cart USING (old_key) LEFT JOIN paid USING (old_key) GROUP BY day
+"""

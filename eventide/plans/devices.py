@@ -6,6 +6,8 @@ and Unicode decimal digits within 32 bits. Anything else is not an integer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,12 @@ def parity_route(value: str = "value") -> F.Column:
     return first_match([(F.pmod(n, F.lit(2)) == 0, "even")], "odd")
 
 
-def route_device_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_device_parity(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Each status record routed to ``even`` or ``odd`` by the parity of its integer code."""
-    return statuses(spark, base_dir).select("log_offset", "key", "value", parity_route().alias("route"))
+    return statuses(spark, base_dir).select("log_offset", "key", "value", parity_route().alias("route"), *also)
 
 
-def fanout_fanin(df: DataFrame) -> DataFrame:
+def fanout_fanin(df: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Even integers doubled, odd integers tripled (32-bit wrap), others unchanged; one output each.
 
     The parsed code is computed once into its own column; Spark does not
@@ -43,10 +45,10 @@ def fanout_fanin(df: DataFrame) -> DataFrame:
     tripled = wrap_int32(n.cast("bigint") * 3).cast("string")
     value = F.when(even, doubled).when(n.isNotNull(), tripled).otherwise(F.col("value"))
     return df.select(
-        "log_offset", "key", value.alias("value"), F.when(even, F.lit("even")).otherwise(F.lit("odd")).alias("branch")
+        "log_offset", "key", value.alias("value"), F.when(even, F.lit("even")).otherwise(F.lit("odd")).alias("branch"), *also
     )
 
 
-def fanout_fanin_status_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+def fanout_fanin_status_codes(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """The fan-out/fan-in job over device status codes."""
-    return fanout_fanin(statuses(spark, base_dir))
+    return fanout_fanin(statuses(spark, base_dir), also)

@@ -30,12 +30,12 @@ def words_of(df: DataFrame, ids: Sequence[str] = ("log_offset",)) -> DataFrame:
     kept = df.where(~is_blank("value"))
     return kept.select(
         *ids, "key", F.posexplode(split_words(upper_full("value"))).alias("token_pos", "word")
-    ).select(*ids, F.col("token_pos").cast("int").alias("token_pos"), "key", "word")
+    ).select(ids[0], F.col("token_pos").cast("int").alias("token_pos"), "key", "word", *ids[1:])
 
 
-def clean_log_words(spark: SparkSession, base_dir: str) -> DataFrame:
+def clean_log_words(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """The log-cleaning job: one upper-cased word per row, blank lines dropped."""
-    return words_of(log_records(spark, base_dir))
+    return words_of(log_records(spark, base_dir), ["log_offset", *also])
 
 
 def log_word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ name) and ``tiers`` (tier name). A null value deletes the key on its side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,9 @@ def benefits_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_join_changelog(loyalty_changes(spark, base_dir), "members", "tiers")
 
 
-def member_benefits_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+def member_benefits_changelog(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Changelog of the member-with-tier join: updates while both exist, tombstones on delete."""
-    return benefits_changelog(spark, base_dir).select("log_offset", "key", F.col("joined").alias("value"))
+    return benefits_changelog(spark, base_dir).select("log_offset", "key", F.col("joined").alias("value"), *also)
 
 
 def member_tier_intervals(spark: SparkSession, base_dir: str) -> DataFrame:

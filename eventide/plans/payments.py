@@ -8,6 +8,8 @@ a ``trace-id`` and an ``attempt`` counter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,11 +36,11 @@ def payment_records(spark: SparkSession, base_dir: str, topics=ALL_TOPICS, heade
     return read_records(spark, base_dir, TABLE, topics=topics, columns=cols, with_headers=headers)
 
 
-def route_payment_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_payment_retries(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """One routing pass over the payment and retry topics read as one stream."""
     df = payment_records(spark, base_dir)
     return df.select(
-        "log_offset", F.col("topic").alias("source_topic"), "key", "value", retry_destination("value").alias("destination")
+        "log_offset", F.col("topic").alias("source_topic"), "key", "value", retry_destination("value").alias("destination"), *also
     )
 
 
@@ -303,6 +305,23 @@ def delivery_trace_step() -> KeyedStep:
     )
 
 
+def payment_attempt_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, payments that settled on the first attempt, after one or more retries, or in the dead-letter queue.
+
+    A payment's last record decides. Retries still under way count as dead-lettered, since none of them settles.
+    """
+    records = payment_records(spark, base_dir, headers=True).where(F.col("key").isNotNull())
+    attempt = F.regexp_extract(F.coalesce(last_header("headers", "attempt"), F.lit("")), "\\A0*([0-9]*)\\z", 1)  # digits of any length
+    state = F.struct("ts", attempt.alias("attempt"), (retry_destination("value") == "output").alias("settled"))
+    last = records.groupBy("key").agg(F.max_by(state, F.struct("ts", "log_offset", "partition_id")).alias("last")).select("last.*")
+    tries = {"first_attempt": F.col("attempt").isin("", "1"), "one_retry": F.col("attempt") == "2", "two_or_more_retries": ~F.col("attempt").isin("", "1", "2")}
+    return last.groupBy(utc_hour("ts").alias("hour")).agg(
+        F.count("*").alias("payments"),
+        *[F.count_if(F.col("settled") & when).alias(name) for name, when in tries.items()],
+        F.count_if(~F.col("settled")).alias("dead_lettered"),
+    )
+
+
 def resend_gap_step() -> KeyedStep:
     """User function: the number of each copy of a payment and the time since the one before it."""
 
@@ -426,3 +445,14 @@ SELECT log_offset, topic, key, decode(list_filter(headers, lambda h: h.key = 'at
        CAST(coalesce(len(list_filter(headers, lambda h: h.key = 'attempt')), 0) AS INTEGER) AS attempt_headers
 FROM r
 """
+
+PAYMENT_ATTEMPT_FUNNEL_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, partition_id, log_offset, key, value, ts, headers FROM payment_msgs WHERE key IS NOT NULL),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, log_offset DESC, partition_id DESC) = 1),
+a AS (SELECT ts, {_DEST} = 'output' AS settled, decode(list_filter(headers, lambda h: h.key = 'attempt')[-1].value) AS t FROM l),
+n AS (SELECT ts, settled, CASE WHEN regexp_full_match(t, '[0-9]+') THEN CAST(t AS HUGEINT) ELSE 0 END AS n FROM a)
+SELECT date_trunc('hour', ts) AS hour, count(*) AS payments, count(*) FILTER (settled AND n <= 1) AS first_attempt,
+       count(*) FILTER (settled AND n = 2) AS one_retry, count(*) FILTER (settled AND n > 2) AS two_or_more_retries,
+       count(*) FILTER (NOT settled) AS dead_lettered
+FROM n GROUP BY 1
+"""

@@ -16,10 +16,10 @@ from eventide.plans.ingest import TOPIC_EXPORTS
 from eventide.sources.topics import read_topic_export, table_path
 
 
-def _exports(spark: SparkSession, base_dir: str) -> DataFrame:
+def _exports(spark: SparkSession, base_dir: str, *also: str) -> DataFrame:
     frames = [
         read_topic_export(spark, table_path(base_dir, t))
-        .select("topic", "partition_id", "log_offset", "key", "ts")
+        .select("topic", "partition_id", "log_offset", "key", "ts", *also)
         .withColumn("source_table", F.lit(t))
         for t in TOPIC_EXPORTS
     ]
@@ -45,6 +45,26 @@ def lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def topic_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export and topic: deliveries, records, consumer replays, producer resends, missing keys and values.
+
+    Records that repeat key, value and time are one message sent again.
+    """
+    topic = ["source_table", "topic"]
+    records = _exports(spark, base_dir, "value").groupBy(*topic, "partition_id", "log_offset", "key", "value", "ts").agg(F.count("*").alias("copies"))
+    messages = records.groupBy(*topic, "key", "value", "ts").agg(F.sum("copies").alias("copies"), F.count("*").alias("sent"))
+    return messages.groupBy(*topic).agg(
+        F.sum("copies").alias("deliveries"),
+        F.sum("sent").alias("records"),
+        F.sum(F.col("copies") - F.col("sent")).alias("replays"),
+        F.sum(F.col("sent") - 1).alias("resends"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("sent"))), F.lit(0)).alias("null_keys"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("sent"))), F.lit(0)).alias("null_values"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def hot_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export and topic: records, distinct keys, the busiest key with its
     share of records, and the busiest partition's share. Null keys count as one key.
@@ -88,3 +108,15 @@ SELECT source_table, topic, CAST(records AS BIGINT) AS records, keys, busiest_ke
        top / records AS busiest_key_share, ptop / records AS busiest_partition_share
 FROM kk JOIN p USING (source_table, topic)
 """
+
+_DELIVERIES = " UNION ALL ".join(f"SELECT '{t}' AS source_table, topic, partition_id, log_offset, key, value, ts FROM {t}" for t in TOPIC_EXPORTS)
+
+TOPIC_QUALITY_REPORT_SQL = f"""
+WITH d AS ({_DELIVERIES}), r AS (SELECT DISTINCT * FROM d),
+m AS (SELECT source_table, topic, count(*) AS messages FROM (SELECT DISTINCT source_table, topic, key, value, ts FROM r) GROUP BY ALL),
+n AS (SELECT source_table, topic, count(*) AS deliveries FROM d GROUP BY ALL)
+SELECT source_table, topic, any_value(deliveries) AS deliveries, count(*) AS records, any_value(deliveries) - count(*) AS replays,
+       count(*) - any_value(messages) AS resends, count(*) - count(key) AS null_keys, count(*) - count(value) AS null_values,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM r JOIN m USING (source_table, topic) JOIN n USING (source_table, topic) GROUP BY ALL
+"""

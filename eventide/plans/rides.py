@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def counted_fares(spark: SparkSession, base_dir: str) -> DataFrame:
     return fares(spark, base_dir).where(F.col("value").isNotNull())
 
 
-def ride_count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+def ride_count_changelog(spark: SparkSession, base_dir: str, also: Sequence[str] = ()) -> DataFrame:
     """Running count of fares per driver, one row per fare record."""
-    return running_count(counted_fares(spark, base_dir)).select("log_offset", "key", "count")
+    return running_count(counted_fares(spark, base_dir)).select("log_offset", "key", "count", *also)
 
 
 def ride_reduce_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:

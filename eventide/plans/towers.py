@@ -7,11 +7,14 @@ partition (largest timestamp that arrived earlier in the partition).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import parse_double_text
-from eventide.operators.scan import ScanSpec, prefix_scan, time_block
+from eventide.operators.folds import Fold, fold_by_key
+from eventide.operators.scan import ScanSpec, offset_block, prefix_scan, time_block
 from eventide.operators.sketches import heavy_hitters
 from eventide.operators.streamtime import with_stream_time
 from eventide.operators.windows import (
@@ -55,7 +58,7 @@ def tumbling_count_changes(clocked: DataFrame, size_ms: int, grace_ms: int = 0)
     return window_changes(kept)
 
 
-def count_pings_tumbling(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
+def count_pings_tumbling(spark: SparkSession, base_dir: str, size_ms: int = 5000, also: Sequence[str] = ()) -> DataFrame:
     """Count pings per tower in epoch-aligned windows, emitting the count after every ping."""
     changes = tumbling_count_changes(clocked_pings(spark, base_dir), size_ms)
     return changes.select(
@@ -64,11 +67,12 @@ def count_pings_tumbling(spark: SparkSession, base_dir: str, size_ms: int = 5000
         ms_to_ts(F.col("window_start_ms")).alias("window_start"),
         _out_key("key", "window_start_ms").alias("out_key"),
         "count",
+        *also,
     )
 
 
 def count_pings_hopping(
-    spark: SparkSession, base_dir: str, size_ms: int = 60_000, step_ms: int = 30_000
+    spark: SparkSession, base_dir: str, size_ms: int = 60_000, step_ms: int = 30_000, also: Sequence[str] = ()
 ) -> DataFrame:
     """Count pings per tower in overlapping windows, one update per (ping, open window)."""
     staged = assign_hopping(clocked_pings(spark, base_dir), size_ms, step_ms)
@@ -79,6 +83,7 @@ def count_pings_hopping(
         ms_to_ts(F.col("window_start_ms")).alias("window_start"),
         _out_key("key", "window_start_ms").alias("out_key"),
         "count",
+        *also,
     )
 
 
@@ -220,6 +225,62 @@ def approx_reading_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     )
 
 
+def _steepest(earlier: F.Column, later: F.Column) -> F.Column:
+    drop = F.greatest(earlier["drop"], later["drop"], earlier["high"] - later["low"])
+    return F.struct(F.greatest(earlier["high"], later["high"]).alias("high"), F.least(earlier["low"], later["low"]).alias("low"), drop.alias("drop"))
+
+
+def _longest(earlier: F.Column, later: F.Column) -> F.Column:
+    """Declining runs of two stretches of readings: the one at the start, the one at the end and the longest."""
+    goes_on = later["first"] < earlier["last"]
+    head = F.when(goes_on & (earlier["head"] == earlier["n"]), earlier["n"] + later["head"]).otherwise(earlier["head"])
+    tail = F.when(goes_on & (later["tail"] == later["n"]), earlier["tail"] + later["n"]).otherwise(later["tail"])
+    across = F.when(goes_on, earlier["tail"] + later["head"]).otherwise(F.lit(1).cast("long"))
+    return F.struct(
+        earlier["first"].alias("first"),
+        later["last"].alias("last"),
+        (earlier["n"] + later["n"]).alias("n"),
+        head.alias("head"),
+        tail.alias("tail"),
+        F.greatest(earlier["best"], later["best"], across).alias("best"),
+    )
+
+
+#: What ``fold_by_key_user_functions`` finds in a tower's readings.
+SIGNAL_FOLDS = {
+    "readings": Fold(lambda a, b: a + b, lift=lambda v: F.lit(1).cast("long")),
+    "lowest_reading": Fold(lambda a, b: F.least(a, b)),
+    "worst_drop": Fold(
+        _steepest,
+        lift=lambda v: F.struct(v.alias("high"), v.alias("low"), F.lit(0.0).alias("drop")),
+        finish=lambda state: state["drop"],
+    ),
+    "longest_decline": Fold(
+        _longest,
+        lift=lambda v: F.struct(v.alias("first"), v.alias("last"), *[F.lit(1).cast("long").alias(c) for c in ("n", "head", "tail", "best")]),
+        finish=lambda state: state["best"],
+    ),
+}
+
+
+def fold_by_key_user_functions(spark: SparkSession, base_dir: str, folds: dict[str, Fold] = SIGNAL_FOLDS) -> DataFrame:
+    """A caller's folds over each tower's readings in arrival order: by default their number, the weakest one,
+    the worst drop from an earlier to a later one, and the longest unbroken decline."""
+    readings = pings(spark, base_dir).withColumn("reading", parse_double_text("value")).where(F.col("reading").isNotNull())
+    return fold_by_key(readings, folds, offset_block(size=1 << 16), value="reading", order=["log_offset", "partition_id"])
+
+
+def concurrent_tower_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans of time in which the same number of towers, at least one, has sent nothing for over five minutes."""
+    gaps = tower_silence_gaps(spark, base_dir)
+    edges = F.explode(F.array(F.struct(F.col("last_ping").alias("ts"), F.lit(1).alias("n")), F.struct(F.col("next_ping").alias("ts"), F.lit(-1).alias("n"))))
+    turns = gaps.select(edges.alias("e")).groupBy(F.lit(0).alias("all"), F.col("e.ts").alias("ts")).agg(F.sum("e.n").alias("n")).where("n != 0")
+    block = time_block("ts", 3_600_000)
+    turns = prefix_scan(turns, ["all"], ["ts"], [ScanSpec("silent_towers", "sum", F.col("n"))], block=block)
+    turns = prefix_scan(turns, ["all"], ["ts"], [ScanSpec("span_end", "min", F.col("ts"), inclusive=False)], block=block, descending=True)
+    return turns.where("silent_towers > 0").select(F.col("ts").alias("span_start"), "span_end", "silent_towers")
+
+
 # Oracle SQL (DuckDB) stating each job's result over the raw export, used by
 # the tests as an independent oracle. Stream time is the running maximum of
 # earlier-arrived timestamps in the log partition.
@@ -310,3 +371,23 @@ l AS (SELECT key, ts, lag(ts) OVER (PARTITION BY key ORDER BY ts, log_offset) AS
 SELECT key, prev AS last_ping, ts AS next_ping, epoch_us(ts) // 1000 - epoch_us(prev) // 1000 AS gap_ms
 FROM l WHERE prev IS NOT NULL AND epoch_us(ts) // 1000 - epoch_us(prev) // 1000 > 300000
 """
+
+CONCURRENT_TOWER_OUTAGES_SQL = f"""
+WITH gaps AS ({TOWER_SILENCE_GAPS_SQL}),
+turns AS (SELECT ts, sum(n) AS n FROM (SELECT last_ping AS ts, 1 AS n FROM gaps UNION ALL SELECT next_ping, -1 FROM gaps) GROUP BY ts HAVING sum(n) <> 0),
+spans AS (SELECT ts AS span_start, lead(ts) OVER (ORDER BY ts) AS span_end, CAST(sum(n) OVER (ORDER BY ts) AS BIGINT) AS silent_towers FROM turns)
+SELECT * FROM spans WHERE silent_towers > 0
+"""
+
+# A decline ends where a reading isn't lower than the one before it.
+FOLD_BY_KEY_USER_FUNCTIONS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition_id, log_offset, key, value, ts FROM sensor_readings WHERE key IS NOT NULL),
+p AS (SELECT key, log_offset, partition_id, CAST(value AS DOUBLE) AS x FROM r WHERE regexp_full_match(value, '-?[0-9]+(\\.[0-9]+)?')),
+s AS (SELECT *, max(x) OVER w - x AS fall, CASE WHEN x < lag(x) OVER w THEN 0 ELSE 1 END AS turn
+      FROM p WINDOW w AS (PARTITION BY key ORDER BY log_offset, partition_id)),
+d AS (SELECT *, sum(turn) OVER (PARTITION BY key ORDER BY log_offset, partition_id) AS run FROM s),
+n AS (SELECT key, run, count(*) AS n FROM d GROUP BY ALL)
+SELECT key, count(*) AS readings, min(x) AS lowest_reading, max(fall) AS worst_drop,
+       (SELECT max(n) FROM n WHERE n.key = d.key) AS longest_decline
+FROM d GROUP BY key
+"""

@@ -44,6 +44,34 @@ VIEW_REQUEST_SCHEMA = T.StructType(
 )
 
 
+#: The topics that jobs read, by the names that they know them under.
+TOPICS = (
+    "tower-pings", "page-clicks", "device-status", "payments", "retry-1", "retry-2", "products", "orders", "purchases",
+    "shipments", "impressions", "clicks", "members", "tiers", "ride-fares", "user-preferences", "app-logs",
+)
+
+
+def topic_names(spark: SparkSession) -> dict[str, str]:
+    """The name of each topic in the exports: the session setting ``eventide.topic.<topic>``, else its own."""
+    return {topic: spark.conf.get(f"eventide.topic.{topic}", topic) for topic in TOPICS}
+
+
+def known_topics(df: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
+    """Records of ``topics`` (default: all), with renamed topics under the names that jobs know.
+
+    A topic that is read under another name hides one that happens to bear its own.
+    """
+    names = topic_names(df.sparkSession)
+    if topics is not None:
+        df = df.where(F.col("topic").isin([names.get(t, t) for t in topics]))
+    renamed = {name: topic for topic, name in names.items() if name != topic}
+    if not renamed:
+        return df
+    hidden = [topic for topic in renamed.values() if topic not in names.values()]
+    known = F.create_map(*[F.lit(x) for pair in renamed.items() for x in pair])
+    return df.where(~F.col("topic").isin(hidden)).withColumn("topic", F.coalesce(known[F.col("topic")], "topic"))
+
+
 def table_path(base_dir: str, table: str) -> str:
     """Location of one exported table below ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{table}.parquet"
@@ -55,7 +83,7 @@ def envelope_schema(with_headers: bool) -> T.StructType:
 
 def read_topic_export(spark: SparkSession, path: str, with_headers: bool = False) -> DataFrame:
     """Batch read of one topic export with the declared envelope schema."""
-    return spark.read.schema(envelope_schema(with_headers)).parquet(path)
+    return known_topics(spark.read.schema(envelope_schema(with_headers)).parquet(path))
 
 
 def read_topic_stream(
@@ -75,7 +103,7 @@ def read_topic_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path)
+    return known_topics(reader.parquet(path))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
@@ -104,9 +132,7 @@ def read_records(
     """
     if with_headers is None:
         with_headers = table in TABLES_WITH_HEADERS and columns is not None and "headers" in columns
-    df = read_topic_export(spark, table_path(base_dir, table), with_headers=with_headers)
-    if topics is not None:
-        df = df.where(F.col("topic").isin(list(topics)))
+    df = known_topics(spark.read.schema(envelope_schema(with_headers)).parquet(table_path(base_dir, table)), topics)
     if columns is not None:
         wanted = list(dict.fromkeys(list(RECORD_ID) + list(columns)))
         df = df.select(*wanted)

@@ -7,6 +7,7 @@ with some records late; every query stops and restarts half-way.
 from __future__ import annotations
 
 import random
+import time
 from pathlib import Path
 
 import pandas as pd
@@ -157,3 +158,16 @@ def test_equal_and_lower_positions_in_other_partitions_count(spark, scratch, spl
 def test_streamed_session_changes_equal_the_batch_job(spark, small_dir, scratch):
     folder = run_in_two_phases(spark, scratch, cut(exported(small_dir, "click_stream"), 2), jobs.session_click_changes_stream)
     same(spark.read.parquet(folder), clicks.session_click_changes(spark, small_dir))
+
+
+def test_payments_are_accepted_again_after_eviction(spark, scratch):
+    """Made-up copies of one payment; the anchor is evicted after two seconds without the key."""
+    rows = [(n, "payments", 0, key, f"charge:{n}:EUR", n) for n, key in enumerate("aaab")] + [(9, "payments", 0, "a", "charge:9:EUR", 1)]
+    save(_made_up(rows[:3]), f"{scratch}/in", "0")
+    source = read_topic_stream(spark, f"{scratch}/in")
+    for chunk in (rows[3:4], rows[4:]):
+        dedup.dedup_payments_evicting_stream(source, f"{scratch}/out", f"{scratch}/state", evict_after_ms=2000).awaitTermination()
+        time.sleep(3)
+        save(_made_up(chunk), f"{scratch}/in", str(chunk[0][0]))
+    dedup.dedup_payments_evicting_stream(source, f"{scratch}/out", f"{scratch}/state", evict_after_ms=2000).awaitTermination()
+    assert sorted(r.log_offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [0, 3, 9]
