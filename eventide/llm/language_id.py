@@ -28,6 +28,9 @@ BUCKETS = 1 << 13
 #: Labelled texts of each language that training uses at most.
 SAMPLE_PER_LANGUAGE = 600
 
+#: Texts of all languages together that the model learns from; beyond that, each language has fewer.
+SAMPLE = 12_000
+
 #: Language of texts that are null or have no letter.
 UNDETERMINED = "und"
 
@@ -124,13 +127,16 @@ def train(inputs: np.ndarray, labels: np.ndarray, languages: list[str], width: i
 
 
 def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, keep: float = 0.999) -> LanguageModel:
-    """Train on ``doc_id, text, lang``; at most ``per_language`` whole texts of each language reach the driver.
+    """Train on ``doc_id, text, lang``; at most ``per_language`` whole texts of each language, and about ``SAMPLE``
+    of all, reach the driver.
 
     Texts are picked by the hash of their id; null labels and texts are left
     out. The rejection threshold lets a share ``keep`` of the sample pass.
     Without labelled texts the model knows no language and answers ``und``.
     """
     labelled = docs.filter("lang is not null and text is not null and text != ''")
+    kinds = labelled.agg(F.approx_count_distinct("lang")).first()[0]
+    per_language = max(1, min(per_language, SAMPLE // max(1, kinds)))
     # Only the best rows of each task are shuffled: Spark applies the limit on the rank before the exchange.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = labelled.select("doc_id", "lang").withColumn("rank", rank).filter(F.col("rank") <= per_language).select("doc_id").distinct()

@@ -25,16 +25,18 @@ from eventide.llm.text_bytes import LETTERS_AND_DIGITS, bytes_and_offsets, once,
 #: Phrases that are always reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: SPDX id | expression for the name; a blank stands for any white space, also with the start of a comment line.
+#: SPDX id, without a version where the name states none | expression for the name; a blank stands for any white space, also with the start of a comment line.
 LICENSES = r"""
 0BSD | 0bsd|zero[- ]clause bsd
 AFL-3.0 | academic free licen[cs]e(?:,? v(?:ersion|\.)? ?3(?:\.0)?)?
 AGPL-1.0 | affero general public license, version 1
-AGPL-3.0 | (?:gnu )?affero general public licen[cs]e|agpl(?:v| |-)?3
+AGPL | (?:gnu )?affero general public licen[cs]e
+AGPL-3.0 | (?:gnu )?affero general public licen[cs]e,? v(?:ersion|\.)? ?3|agpl(?:v| |-)?3
 AGPL-3.0 | agpl-3\.0(?:-only|-or-later)?
 Apache-1.0 | apache licen[cs]e,? version 1\.0
 Apache-1.1 | apache software licen[cs]e,? version 1\.1
-Apache-2.0 | apache(?: software)? licen[cs]e,?(?: v(?:ersion|\.)? ?2(?:\.0)?)?
+Apache | apache(?: software)? licen[cs]e
+Apache-2.0 | apache(?: software)? licen[cs]e,?(?: v(?:ersion|\.)?)? ?2(?:\.0)?
 Apache-2.0 | apache[- ]2(?:\.0)?
 Apache-2.0 | asl ?2(?:\.0)?
 Apache-2.0 | apache\.org/licenses/license-2\.0
@@ -44,6 +46,7 @@ Artistic-2.0 | artistic licen[cs]e(?: 2(?:\.0)?)?
 Artistic-2.0 | artistic-2\.0
 Beerware | beer-?ware licen[cs]e
 BlueOak-1.0.0 | blue oak model licen[cs]e
+BSD | bsd(?:-style)? licen[cs]e
 BSD-2-Clause | (?:simplified|freebsd|2[- ]clause|two[- ]clause) bsd|bsd[- ]2[- ]clause
 BSD-2-Clause | bsd-2
 BSD-3-Clause | (?:new|modified|revised|3[- ]clause|three[- ]clause) bsd|bsd[- ]3[- ]clause
@@ -64,31 +67,31 @@ CC-BY-NC-2.0 | cc[- ]by[- ]nc[- ]2\.0|attribution[- ]non-?commercial,? (?:v|vers
 CC-BY-NC-2.5 | cc[- ]by[- ]nc[- ]2\.5|attribution[- ]non-?commercial,? (?:v|version )?2\.5|creativecommons\.org/licenses/by-nc/2\.5
 CC-BY-NC-3.0 | cc[- ]by[- ]nc[- ]3\.0|attribution[- ]non-?commercial,? (?:v|version )?3\.0|creativecommons\.org/licenses/by-nc/3\.0
 CC-BY-NC-4.0 | cc[- ]by[- ]nc[- ]4\.0|attribution[- ]non-?commercial,? (?:v|version )?4\.0|creativecommons\.org/licenses/by-nc/4\.0
-CC-BY-NC-4.0 | cc[- ]by[- ]nc|attribution[- ]non-?commercial
+CC-BY-NC | cc[- ]by[- ]nc|attribution[- ]non-?commercial
 CC-BY-NC-ND-1.0 | cc[- ]by[- ]nc[- ]nd[- ]1\.0|attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?1\.0|creativecommons\.org/licenses/by-nc-nd/1\.0
 CC-BY-NC-ND-2.0 | cc[- ]by[- ]nc[- ]nd[- ]2\.0|attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?2\.0|creativecommons\.org/licenses/by-nc-nd/2\.0
 CC-BY-NC-ND-2.5 | cc[- ]by[- ]nc[- ]nd[- ]2\.5|attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?2\.5|creativecommons\.org/licenses/by-nc-nd/2\.5
 CC-BY-NC-ND-3.0 | cc[- ]by[- ]nc[- ]nd[- ]3\.0|attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?3\.0|creativecommons\.org/licenses/by-nc-nd/3\.0
 CC-BY-NC-ND-4.0 | cc[- ]by[- ]nc[- ]nd[- ]4\.0|attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?4\.0|creativecommons\.org/licenses/by-nc-nd/4\.0
-CC-BY-NC-ND-4.0 | cc[- ]by[- ]nc[- ]nd|attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?(?: works)?
+CC-BY-NC-ND | cc[- ]by[- ]nc[- ]nd|attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?(?: works)?
 CC-BY-NC-SA-1.0 | cc[- ]by[- ]nc[- ]sa[- ]1\.0|attribution[- ]non-?commercial[- ]share ?-?alike,? (?:v|version )?1\.0|creativecommons\.org/licenses/by-nc-sa/1\.0
 CC-BY-NC-SA-2.0 | cc[- ]by[- ]nc[- ]sa[- ]2\.0|attribution[- ]non-?commercial[- ]share ?-?alike,? (?:v|version )?2\.0|creativecommons\.org/licenses/by-nc-sa/2\.0
 CC-BY-NC-SA-2.5 | cc[- ]by[- ]nc[- ]sa[- ]2\.5|attribution[- ]non-?commercial[- ]share ?-?alike,? (?:v|version )?2\.5|creativecommons\.org/licenses/by-nc-sa/2\.5
 CC-BY-NC-SA-3.0 | cc[- ]by[- ]nc[- ]sa[- ]3\.0|attribution[- ]non-?commercial[- ]share ?-?alike,? (?:v|version )?3\.0|creativecommons\.org/licenses/by-nc-sa/3\.0
 CC-BY-NC-SA-4.0 | cc[- ]by[- ]nc[- ]sa[- ]4\.0|attribution[- ]non-?commercial[- ]share ?-?alike,? (?:v|version )?4\.0|creativecommons\.org/licenses/by-nc-sa/4\.0
-CC-BY-NC-SA-4.0 | cc[- ]by[- ]nc[- ]sa|attribution[- ]non-?commercial[- ]share ?-?alike
+CC-BY-NC-SA | cc[- ]by[- ]nc[- ]sa|attribution[- ]non-?commercial[- ]share ?-?alike
 CC-BY-ND-1.0 | cc[- ]by[- ]nd[- ]1\.0|attribution[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?1\.0|creativecommons\.org/licenses/by-nd/1\.0
 CC-BY-ND-2.0 | cc[- ]by[- ]nd[- ]2\.0|attribution[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?2\.0|creativecommons\.org/licenses/by-nd/2\.0
 CC-BY-ND-2.5 | cc[- ]by[- ]nd[- ]2\.5|attribution[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?2\.5|creativecommons\.org/licenses/by-nd/2\.5
 CC-BY-ND-3.0 | cc[- ]by[- ]nd[- ]3\.0|attribution[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?3\.0|creativecommons\.org/licenses/by-nd/3\.0
 CC-BY-ND-4.0 | cc[- ]by[- ]nd[- ]4\.0|attribution[- ]no-?deriv(?:ative)?s?(?: works)?,? (?:v|version )?4\.0|creativecommons\.org/licenses/by-nd/4\.0
-CC-BY-ND-4.0 | cc[- ]by[- ]nd|attribution[- ]no-?deriv(?:ative)?s?(?: works)?
+CC-BY-ND | cc[- ]by[- ]nd|attribution[- ]no-?deriv(?:ative)?s?(?: works)?
 CC-BY-SA-1.0 | cc[- ]by[- ]sa[- ]1\.0|attribution[- ]share ?-?alike,? (?:v|version )?1\.0|creativecommons\.org/licenses/by-sa/1\.0
 CC-BY-SA-2.0 | cc[- ]by[- ]sa[- ]2\.0|attribution[- ]share ?-?alike,? (?:v|version )?2\.0|creativecommons\.org/licenses/by-sa/2\.0
 CC-BY-SA-2.5 | cc[- ]by[- ]sa[- ]2\.5|attribution[- ]share ?-?alike,? (?:v|version )?2\.5|creativecommons\.org/licenses/by-sa/2\.5
 CC-BY-SA-3.0 | cc[- ]by[- ]sa[- ]3\.0|attribution[- ]share ?-?alike,? (?:v|version )?3\.0|creativecommons\.org/licenses/by-sa/3\.0
 CC-BY-SA-4.0 | cc[- ]by[- ]sa[- ]4\.0|attribution[- ]share ?-?alike,? (?:v|version )?4\.0|creativecommons\.org/licenses/by-sa/4\.0
-CC-BY-SA-4.0 | cc[- ]by[- ]sa|attribution[- ]share ?-?alike
+CC-BY-SA | cc[- ]by[- ]sa|attribution[- ]share ?-?alike
 CC-PDDC | creative commons public domain dedication
 CC0-1.0 | cc0(?: 1\.0)?(?: universal)?
 CC0-1.0 | creative commons zero
@@ -105,7 +108,8 @@ EFL-2.0 | eiffel forum licen[cs]e
 Elastic-2.0 | elastic licen[cs]e
 EPL-1.0 | epl-1\.0
 EPL-1.0 | eclipse public licen[cs]e,?(?: -)?(?: v(?:ersion|\.)?)? ?1(?:\.0)?
-EPL-2.0 | eclipse public licen[cs]e
+EPL | eclipse public licen[cs]e
+EPL-2.0 | eclipse public licen[cs]e,?(?: -)?(?: v(?:ersion|\.)?)? ?2(?:\.0)?
 EPL-2.0 | epl[- ]v?2(?:\.0)?
 EUPL-1.1 | eupl[- ]v?(?:\. ?)?1\.1
 EUPL-1.2 | european union public licen[cs]e
@@ -115,6 +119,7 @@ GFDL-1.1 | gfdl[- ]v?1\.1
 GFDL-1.2 | gfdl[- ]v?1\.2
 GFDL-1.3 | (?:gnu )?free documentation licen[cs]e
 GFDL-1.3 | gfdl[- ]v?1\.3
+GPL | gnu gpl|gnu general public licen[cs]e
 GPL-1.0 | general public licen[cs]e,? version 1
 GPL-1.0 | gpl(?:-| )?v?1(?:\.0)?
 GPL-2.0 | (?<!lesser\s)(?<!affero\s)general public licen[cs]e,? v(?:ersion|\.)? ?2
@@ -129,6 +134,7 @@ IJG | independent jpeg group
 IPL-1.0 | ibm public licen[cs]e
 ISC | isc licen[cs]e
 JSON | json licen[cs]e
+LGPL | (?:gnu )?lesser general public licen[cs]e|gnu lgpl
 LGPL-2.0 | (?:gnu )?library general public licen[cs]e(?:,? v(?:ersion|\.)? ?2(?:\.0)?)?
 LGPL-2.0 | lgpl(?:-| )?v?2(?:\.0)?(?:\+|-only|-or-later)?
 LGPL-2.1 | (?:gnu )?lesser general public licen[cs]e,? v(?:ersion|\.)? ?2(?:\.1)?
@@ -140,6 +146,7 @@ LPL-1.02 | lucent public licen[cs]e
 LPPL-1.3c | latex project public licen[cs]e
 MirOS | miros licen[cs]e
 MIT | (?:the )?mit licen[cs]e
+MIT | (?:licen[cs]ed|released|available) under (?:the )?(?:terms of )?(?:the )?mit
 MIT | expat licen[cs]e
 MIT | opensource\.org/licenses/mit
 MIT | mit/x11 licen[cs]e
@@ -147,7 +154,8 @@ MIT-0 | mit no attribution(?: licen[cs]e)?
 MPL-1.0 | mozilla public licen[cs]e,?(?: v(?:ersion|\.)?)? ?1\.0
 MPL-1.1 | mozilla public licen[cs]e,?(?: v(?:ersion|\.)?)? ?1\.1
 MPL-1.1 | mpl[- ]v?1\.1
-MPL-2.0 | mozilla public licen[cs]e(?:,? v(?:ersion|\.)? ?2(?:\.0)?)?
+MPL | mozilla public licen[cs]e
+MPL-2.0 | mozilla public licen[cs]e,?(?: v(?:ersion|\.)?)? ?2(?:\.0)?
 MPL-2.0 | mpl[- ]v?2(?:\.0)?
 MPL-2.0 | mozilla\.org/mpl/2\.0
 MS-PL | microsoft public licen[cs]e
@@ -168,7 +176,8 @@ OpenSSL | openssl licen[cs]e
 OSL-3.0 | open software licen[cs]e
 Parity-7.0.0 | parity public licen[cs]e
 PDDL-1.0 | public domain dedication and licen[cs]e
-PHP-3.01 | php licen[cs]e
+PHP | php licen[cs]e
+PHP-3.01 | php licen[cs]e,?(?: v(?:ersion|\.)?)? ?3\.01
 PolyForm-Noncommercial-1.0.0 | polyform noncommercial licen[cs]e
 PolyForm-Small-Business-1.0.0 | polyform small business licen[cs]e
 PostgreSQL | postgresql licen[cs]e
@@ -316,7 +325,7 @@ def license_rules() -> tuple[Rule, ...]:
         found.append(Rule(name.lower(), 2, needed_keywords(expression), re.compile(_spaced(expression), re.DOTALL)))
     for line in LICENSES.strip().splitlines():
         name, expression = line.split(" | ", 1)
-        found.append(Rule(name.lower(), 1, needed_keywords(expression), re.compile(rf"(?<!\w)(?:{_spaced(expression)})(?!\w)")))
+        found.append(Rule(name.lower(), 1, needed_keywords(expression), re.compile(rf"(?<!\w)(?:{_spaced(expression)})(?!\w)(?!\s+plates?\b)")))
     return tuple(found)
 
 

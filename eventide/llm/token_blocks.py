@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,5 +148,11 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def elsewhere(answers: pa.Table, kind: int, size: int) -> np.ndarray:
     """Counts in other blocks of a block's ``size`` sorted distinct keys."""
-    rows = sorted((r["part"], r["counts"]) for r in answers.to_pylist() if r["kind"] == kind)
-    return np.concatenate([restore(c, "<u4") for _, c in rows]).astype(np.int64) if rows else np.zeros(size, np.int64)
+    mine = answers.filter(pc.equal(answers.column("kind"), kind)).select(["part", "counts"]).sort_by("part")
+    found = np.zeros(size, np.int64)
+    at = 0
+    for packed in mine.column("counts"):
+        counts = restore(packed.as_py(), "<u4")
+        found[at : at + len(counts)] = counts
+        at += len(counts)
+    return found

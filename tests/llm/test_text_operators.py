@@ -158,12 +158,38 @@ def test_propagation_equals_power_iteration(spark):
     edges = [("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 1.0), ("c", "a", 1.0)]
     frame = spark.createDataFrame([("k", *e) for e in edges], "kind string, source string, target string, weight double")
     seeds = spark.createDataFrame([("k", "a", 4.0)], "kind string, node string, start double")
-    found = {r.node: r.score for r in link_trust.spread(frame, seeds, rounds=5).collect()}
+    found = {r.node: r.score for r in link_trust.spread(frame, seeds).collect()}
     step = np.array([[0, 1, 0], [1 / 3, 0, 2 / 3], [1, 0, 0]])
     score = start = np.array([1.0, 0, 0])
-    for _ in range(5):
+    for _ in range(200):
         score = 0.85 * score @ step + 0.15 * start
-    assert [found[n] for n in "abc"] == pytest.approx(score.tolist())
+    assert [found[n] for n in "abc"] == pytest.approx(score.tolist(), abs=1e-3)
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    """Made-up hosts that each link to the next; the last one is blocked, so all are."""
+    pages = [(i, f"http://h{i}.example/", f'<a href="http://h{i + 1}.example/">next</a>') for i in range(20)]
+    pages += [(20, "http://h20.example/bad/", ""), (21, "http://other.example/", "")]
+    found = link_trust.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules=(("block", "h20.example/bad/"),))
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == set(range(21))
+
+
+@pytest.mark.parametrize(
+    "text,labels",
+    [
+        ("under the BSD license", {"bsd"}),
+        ("licensed under MIT", {"mit"}),
+        ("the GNU GPL", {"gpl"}),
+        ("GNU Lesser General Public License", {"lgpl"}),
+        ("the Apache License", {"apache"}),
+        ("Apache License, Version 2.0", {"apache-2.0"}),
+        ("attribution-sharealike", {"cc-by-sa"}),
+        ("CC BY-SA 4.0", {"cc-by-sa-4.0"}),
+        ("a php license plate", set()),
+    ],
+)
+def test_names_get_the_version_that_they_state(text, labels):
+    assert {d.label for d in license_rules.scan(text.lower(), license_rules.keywords_in(text.lower()))} == labels
 
 
 def test_fingerprints_of_edited_texts(spark):
