@@ -22,7 +22,7 @@ from eventide.llm.shared import ascii_lower, checkpointed, stored
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 #: Steps along the links between two checkpoints.
-STEPS_AT_ONCE = 6
+STEPS_AT_ONCE = 4
 
 _LINK = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 
@@ -69,31 +69,28 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.union(owned.select("e.source", "e.target", F.lit(1.0))).filter("source != '' and target != ''")
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Personalised PageRank of several kinds at once.
 
     ``edges`` has ``kind, source, target, weight`` and ``seeds`` ``kind, node,
     start``; starts are scaled to one for each kind. Returns ``kind, node,
-    score``. Each step moves what the one before has brought to a node. It goes on
-    until every node that links reach has a score and less than ``tolerance`` is moving.
+    score``. It goes on until every node that links reach has a score and less than
+    ``tolerance`` of the mass, ``damping`` to the power of the steps, is still to move.
     """
     out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("out"))
     steps = edges.groupBy("kind", "source", "target").agg(F.sum("weight").alias("weight")).join(out, ["kind", "source"])
     steps = checkpointed(steps.select("kind", F.col("source").alias("node"), "target", (F.col("weight") / F.col("out")).alias("share")))
     total = seeds.groupBy("kind").agg(F.sum("start").alias("total"))
-    start = F.sum(F.col("start") / F.col("total") * (1 - damping))
-    scores = seeds.join(F.broadcast(total), "kind").groupBy("kind", "node").agg(start.alias("score"), start.alias("moving"))
-    reached = -1
-    while True:
+    starts = checkpointed(seeds.join(F.broadcast(total), "kind").select("kind", "node", (F.col("start") / F.col("total")).alias("score")))
+    restart = starts.select("kind", "node", (F.col("score") * (1 - damping)).alias("score"))
+    scores, taken, reached, before = starts, 0, 0, -1
+    while reached != before or damping**taken >= tolerance:
         for _ in range(STEPS_AT_ONCE):
-            moved = scores.join(steps, ["kind", "node"]).select("kind", F.col("target").alias("node"), (F.col("moving") * F.col("share") * damping).alias("score"))
-            arrived = scores.select("kind", "node", "score", F.lit(0.0).alias("moving")).union(moved.withColumn("moving", F.col("score")))
-            scores = arrived.groupBy("kind", "node").agg(F.sum("score").alias("score"), F.sum("moving").alias("moving"))
+            moved = scores.join(steps, ["kind", "node"]).select("kind", F.col("target").alias("node"), (F.col("score") * F.col("share") * damping).alias("score"))
+            scores = moved.union(restart).groupBy("kind", "node").agg(F.sum("score").alias("score"))
         scores = checkpointed(scores)
-        nodes, moving = scores.agg(F.count("*"), F.coalesce(F.sum("moving"), F.lit(0.0))).first()
-        if nodes == reached and moving < tolerance:
-            return scores.drop("moving")
-        reached = nodes
+        taken, reached, before = taken + STEPS_AT_ONCE, scores.count(), reached
+    return scores
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:

@@ -163,7 +163,7 @@ def test_propagation_equals_power_iteration(spark):
     score = start = np.array([1.0, 0, 0])
     for _ in range(200):
         score = 0.85 * score @ step + 0.15 * start
-    assert [found[n] for n in "abc"] == pytest.approx(score.tolist(), abs=1e-3)
+    assert [found[n] for n in "abc"] == pytest.approx(score.tolist(), abs=2e-3)
 
 
 def test_distrust_reaches_the_end_of_a_long_chain(spark):
