@@ -174,7 +174,7 @@ def test_sessions_merge_at_exact_gap(spark):
 
 def test_session_step_merges_bridged_sessions(spark):
     df = events(spark, [("k", "v", 0), ("k", "v", 8000), ("k", "v", 4000)]).select(
-        "key", "log_offset", F.unix_millis("ts").alias("ts_ms")
+        "key", "partition_id", "log_offset", F.unix_millis("ts").alias("ts_ms")
     )
     got = [(r.session_start_ms, r["count"]) for r in run_keyed_steps(df, session_step(5000), "key", ["log_offset"]).orderBy("log_offset").collect()]
     assert got == [(0, 1), (8000, 1), (0, 3)]
@@ -396,10 +396,10 @@ def test_session_step_merges_like_a_session_list(times):
     sessions = []
     for i, t in enumerate(times):
         ms = t * 1000
-        working, out = step.step("k", working, (i, ms))
+        working, out = step.step("k", working, (2, i, ms))
         touched = [s for s in sessions if s[0] - 5000 <= ms <= s[1] + 5000]
         rest = [s for s in sessions if s not in touched]
         merged = (min([ms] + [s[0] for s in touched]), max([ms] + [s[1] for s in touched]), 1 + sum(s[2] for s in touched))
         sessions = sorted(rest + [merged])
-        assert out == [(i, "k", merged[0], merged[1], merged[2])]
+        assert out == [(2, i, "k", merged[0], merged[1], merged[2])]
         assert step.dump(working)[:3] == ([s[0] for s in sessions], [s[1] for s in sessions], [s[2] for s in sessions])
