@@ -24,6 +24,9 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 #: Steps along the links between two checkpoints.
 STEPS_AT_ONCE = 4
 
+#: Links that one task follows in a step, about.
+LINKS_PER_TASK = 200_000
+
 _LINK = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -80,14 +83,16 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance:
     out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("out"))
     steps = edges.groupBy("kind", "source", "target").agg(F.sum("weight").alias("weight")).join(out, ["kind", "source"])
     steps = checkpointed(steps.select("kind", F.col("source").alias("node"), "target", (F.col("weight") / F.col("out")).alias("share")))
+    tasks = steps.count() // LINKS_PER_TASK + 1  # a step of a small graph isn't worth a file for each shuffle partition
+    steps = steps.coalesce(tasks)
     total = seeds.groupBy("kind").agg(F.sum("start").alias("total"))
-    starts = checkpointed(seeds.join(F.broadcast(total), "kind").select("kind", "node", (F.col("start") / F.col("total")).alias("score")))
+    starts = checkpointed(seeds.join(F.broadcast(total), "kind").select("kind", "node", (F.col("start") / F.col("total")).alias("score")).coalesce(tasks))
     restart = starts.select("kind", "node", (F.col("score") * (1 - damping)).alias("score"))
     scores, taken, reached, before = starts, 0, 0, -1
     while reached != before or damping**taken >= tolerance:
         for _ in range(STEPS_AT_ONCE):
             moved = scores.join(steps, ["kind", "node"]).select("kind", F.col("target").alias("node"), (F.col("score") * F.col("share") * damping).alias("score"))
-            scores = moved.union(restart).groupBy("kind", "node").agg(F.sum("score").alias("score"))
+            scores = moved.union(restart).groupBy("kind", "node").agg(F.sum("score").alias("score")).coalesce(tasks)
         scores = checkpointed(scores)
         taken, reached, before = taken + STEPS_AT_ONCE, scores.count(), reached
     return scores
