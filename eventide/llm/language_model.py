@@ -17,6 +17,10 @@ no arc for a word, its failure arc leads to its last word at the cost
 ``log(m / (c(h) + m))``, and the root has an arc for any word. One pass from left to right carries the state and adds up the weights.
 The counts are never in one place: each block of texts gets those of its own
 words, pairs and triples, and builds the part of the automaton that it walks.
+
+Pairs and triples are known by as many bits of a hash as the corpus needs: any
+one is mistaken for another with a chance of ``2 ** -SPARE_BITS`` at most.
+Words keep all 64 bits.
 """
 
 from __future__ import annotations
@@ -36,8 +40,17 @@ END = np.uint64(0x456E642D6F662D31)
 
 WORDS, PAIRS, TRIPLES = 1, 2, 3
 
+#: Bits of a pair's or triple's hash beyond those that number all words of the corpus.
+SPARE_BITS = 24
+
+
+def hash_bits(words: int) -> np.uint64:
+    """Mask of the upper bits by which pairs and triples are told apart among this many words."""
+    unused = max(0, 64 - SPARE_BITS - int(words).bit_length())
+    return np.uint64((1 << 64) - (1 << unused))
+
 
-def _tokens(batch: pa.RecordBatch | pa.Table, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(batch: pa.RecordBatch | pa.Table, i: int, bits: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words and ends of a block in order, the pair that each makes with the token before, and where texts end."""
     words, first, last = read_block(batch, i)
     ends = np.cumsum(last - first + 1)
@@ -46,22 +59,22 @@ def _tokens(batch: pa.RecordBatch | pa.Table, i: int) -> tuple[np.ndarray, np.nd
     inner[ends - 1] = False
     tokens[inner] = words
     before = np.concatenate([[END], tokens[:-1]])
-    return tokens, join_hashes(before, tokens), ends
+    return tokens, join_hashes(before, tokens) & bits, ends
 
 
-def _triples(tokens: np.ndarray, pairs: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _triples(tokens: np.ndarray, pairs: np.ndarray, ends: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """Places of all tokens but the first of each text, and the triple that each makes with the pair before."""
     later = np.ones(len(tokens), bool)
     later[np.concatenate([[0], ends[:-1]])[: len(ends)]] = False
     places = np.flatnonzero(later)
-    return places, join_hashes(pairs[places - 1], tokens[places])
+    return places, join_hashes(pairs[places - 1], tokens[places]) & bits
 
 
-def _training_counts(batch: pa.RecordBatch | pa.Table, i: int):
+def _training_counts(batch: pa.RecordBatch | pa.Table, i: int, bits: np.uint64):
     """Distinct words, pairs and triples of a block, with their counts in training texts."""
-    tokens, pairs, ends = _tokens(batch, i)
+    tokens, pairs, ends = _tokens(batch, i, bits)
     train = np.repeat([r["train"] for r in batch.column("rows")[i].as_py()], np.diff(ends, prepend=0)).astype(np.float64)
-    places, triples = _triples(tokens, pairs, ends)
+    places, triples = _triples(tokens, pairs, ends, bits)
     for kind, keys, weights in ((WORDS, tokens, train), (PAIRS, pairs, train), (TRIPLES, triples, train[places])):
         distinct, where = np.unique(keys, return_inverse=True)
         yield kind, distinct, np.bincount(where, weights, len(distinct)).astype(np.int64)
@@ -107,7 +120,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     has just its end. Without training texts every token is unknown.
     """
     blocks = write_blocks(docs.withColumn("train", F.coalesce("train", F.lit(False))), "text-blocks")
-    answers = count_elsewhere(blocks, _training_counts, "ngram-counts")
+    bits = hash_bits(blocks.agg(F.sum(F.col("words") + F.size("rows"))).first()[0] or 0)
+    answers = count_elsewhere(blocks, lambda batch, i: _training_counts(batch, i, bits), "ngram-counts")
     histogram = answers.filter("block is null").select("kind", F.posexplode("totals").alias("at", "n")).groupBy("kind", "at").agg(F.sum("n")).collect()
     sizes = {kind: np.zeros((2, 48)) for kind in (WORDS, PAIRS, TRIPLES)}
     for kind, at, n in histogram:
@@ -117,8 +131,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     k = smoothing(sizes[PAIRS][0, 1:], sizes[PAIRS][1, 1:], sizes[TRIPLES][0, 1]) if total else 1.0
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        tokens, pairs, ends = _tokens(block, 0)
-        (_, words, own), (_, two, own_two), (_, three, own_three) = _training_counts(block, 0)
+        tokens, pairs, ends = _tokens(block, 0, bits)
+        (_, words, own), (_, two, own_two), (_, three, own_three) = _training_counts(block, 0, bits)
         count, count_two = own + elsewhere(found, WORDS, len(words)), own_two + elsewhere(found, PAIRS, len(two))
         count_three = own_three + elsewhere(found, TRIPLES, len(three))
         token = np.searchsorted(words, tokens)
@@ -129,7 +143,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         root, width = np.log10(chance), len(words)
         arcs = zip((before[one] * width + token[one])[seen].tolist(), np.log10(likely[seen]).tolist(), strict=True)
         after_word = Arcs(dict(arcs), np.log10(m / (count + m)).tolist())
-        places, triples = _triples(tokens, pairs, ends)
+        places, triples = _triples(tokens, pairs, ends, bits)
         at = places[np.unique(triples, return_index=True)[1][count_three > 0]]
         weight = np.log10((count_three[count_three > 0] + k * likely[pair[at]]) / (count_two[pair[at - 1]] + k))
         after_pair = Arcs(dict(zip((pair[at - 1] * width + token[at]).tolist(), weight.tolist(), strict=True)), np.log10(k / (count_two + k)).tolist())
