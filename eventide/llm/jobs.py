@@ -89,8 +89,8 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("edited_text", 256).alias("edited_sha256"),
         spot_signatures.fingerprint(F.col("signatures")).alias("fingerprint"),
         spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
-        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures"), least=0).alias("near_edited"),
+        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures"), least=0).alias("near_next"),
         F.coalesce("class_id", "doc_id").alias("class_id"),
     )
 

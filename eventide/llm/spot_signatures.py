@@ -88,37 +88,65 @@ def length_partition(sets: Column, least: float) -> Column:
 def likeness(left: Column, right: Column, least: float = 0.01) -> Column:
     """Jaccard likeness of two signature sets; 0 if it can't reach ``least``, 1 for two empty sets."""
     small, large = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
-    apart = F.abs(length_partition(left, least) - length_partition(right, least)) > 1
+    apart = F.abs(length_partition(left, least) - length_partition(right, least)) > 1 if least else F.lit(False)
     shared = F.size(F.array_intersect(left, right))
     exact = F.transform(F.array(shared), lambda s: s / (small + large - s))[0]
     return F.when(large == 0, 1.0).when(apart | (small < large * least), 0.0).otherwise(exact)
 
 
-def similar_sets(sets: DataFrame, least: float) -> DataFrame:
-    """All pairs ``a, b`` of different sets with a likeness of ``least`` or more.
+def _first_signatures(sets: DataFrame, least: float) -> DataFrame:
+    """``s, set, n, part, own, lower``: the signatures by which alike sets find each other.
 
-    ``sets`` has ``set`` (a number that equal sets share) and ``signatures``, sorted. Alike sets share one
-    of their first signatures in any common order, if these are as many as may differ, and one more. The
-    order begins with the rare ones, so that few sets meet at each, and only sets in equal or adjacent
-    length partitions meet.
+    Alike sets share one of their first signatures in any common order, if these are as many as may differ,
+    and one more. The order begins with the rare ones, so that few sets meet at each. ``n`` and ``part`` are a
+    set's size and length partition; ``own`` and ``lower`` lead the sets with this signature in this partition and the next lower one.
+    Signatures that only one set has here are left out.
     """
     counts = sets.filter("pmod(set, 16) = 0").select(F.explode("signatures").alias("s")).groupBy("s").count().filter("count > 1")
     common = [r.s for r in counts.orderBy(F.desc("count")).limit(COMMON).collect()]
     size = F.size("signatures")
     ordered = F.concat(F.filter("signatures", lambda s: ~s.isin(common)), F.filter("signatures", lambda s: s.isin(common)))
     first = F.slice(ordered, F.lit(1), size - F.ceil(size * least - 1e-9).cast("int") + 1)
-    # Laid out by signature once; both sides of the join read the same rows.
-    spots = sets.filter(size > 0).select("set", size.alias("n"), length_partition(F.col("signatures"), least).alias("part"), F.explode(first).alias("s"))
+    spots = sets.filter(size > 0).select(F.explode(first).alias("s"), "set", size.alias("n"), length_partition(F.col("signatures"), least).alias("part"))
     spots = spots.repartition("s").distinct()
-    larger = spots.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), "s")
-    near = F.col("part_b").between(F.col("part"), F.col("part") + 1) & (F.col("n") >= F.col("n_b") * least - 1e-9)
-    met = spots.join(larger, "s").filter(near & ((F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("set") < F.col("b")))))
-    pairs = stored(met.select(F.col("set").alias("a"), "b").distinct(), "spot-pairs")
+    by_part, all_sets = Window.partitionBy("s").orderBy("part"), Window.partitionBy("s")
+    leaders = {name: F.min("set").over(by_part.rangeBetween(at, at)) for name, at in (("own", 0), ("lower", -1))}
+    shared = spots.select("*", F.min("set").over(all_sets).alias("low"), F.max("set").over(all_sets).alias("high"), *[c.alias(n) for n, c in leaders.items()])
+    return stored(shared.filter("low != high").drop("low", "high"), "first-signatures")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a, b``) whose signature sets have a likeness of ``least`` or more."""
+    pairs = stored(pairs, "spot-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     whole = sets.join(broadcast_if_small(asked, asked.count()), "set", "left_semi").groupBy("set").agg(F.first("signatures").alias("signatures"))
     both = pairs.join(whole.select(F.col("set").alias("a"), F.col("signatures").alias("left")), "a")
     both = both.join(whole.select(F.col("set").alias("b"), F.col("signatures").alias("right")), "b")
-    return both.filter(likeness(F.col("left"), F.col("right"), least) >= least).select("a", "b")
+    return stored(both.filter(likeness(F.col("left"), F.col("right"), least) >= least).select("a", "b"), "alike-sets")
+
+
+def connect_sets(sets: DataFrame, least: float) -> DataFrame:
+    """``node, root`` of all sets that chains of sets with a likeness of ``least`` or more connect to others.
+
+    ``sets`` has ``set`` (a number that equal sets share) and ``signatures``, sorted. Sets that share a first
+    signature are compared with one leader of each length partition at first. That connects most of a large group of near copies;
+    from then on, only sets of different components meet.
+    """
+    spots = _first_signatures(sets, least)
+    led = spots.select(F.explode(F.array("own", "lower")).alias("a"), F.col("set").alias("b")).filter("a != b")
+    links = _alike(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, least)
+    roots = connected_components(links)
+    known = spots.join(broadcast_if_small(roots, roots.count()), spots["set"] == roots["node"], "left")
+    group = Window.partitionBy("s")
+    known = known.select("s", "set", "n", "part", F.coalesce("root", "set").alias("root"))
+    known = known.select("*", F.min("root").over(group).alias("low"), F.max("root").over(group).alias("high")).filter("low != high")
+    # Of two sets in different components, one at least isn't in the first component of the group.
+    known = stored(known.drop("high"), "unconnected-signatures")
+    others = known.filter("root != low").select("s", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), F.col("root").alias("root_b"))
+    fits = (F.abs(F.col("part") - F.col("part_b")) <= 1) & (F.least("n", "n_b") >= F.greatest("n", "n_b") * least - 1e-9)
+    met = known.join(others, "s").filter(fits & (F.col("root") != F.col("root_b")))
+    met = met.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct()
+    return connected_components(links.union(_alike(met, sets, least)))
 
 
 def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -130,7 +158,7 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     # Signatures are below 2^32; shifted by half of that, they fit into four bytes.
     small = F.transform(signatures(F.coalesce("text", F.lit(""))), lambda s: (s - 2**31).cast("int"))
     sets = stored(docs.select("doc_id", small.alias("signatures")).withColumn("set", F.xxhash64("signatures")), "spot-signatures")
-    roots = connected_components(similar_sets(sets, least)).withColumnRenamed("node", "set")
+    roots = connect_sets(sets, least).withColumnRenamed("node", "set")
     placed = sets.select("doc_id", "set").join(roots, "set", "left").select("doc_id", F.coalesce("root", "set").alias("root"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).filter("n > 1")
     return placed.join(classes, "root").select("doc_id", "class_id")

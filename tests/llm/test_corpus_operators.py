@@ -181,3 +181,19 @@ def test_repeated_lines_equal_all_pairs(spark, monkeypatch, crowd):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == want
     left = {r.doc_id for r in line_dedup.remove_repeated_lines(docs, drop_emptied=True).collect()}
     assert left == {i for i, t in enumerate(texts) if t == want[i] or want[i].strip()}
+
+
+def test_group_of_near_copies_beside_strangers_equals_all_pairs(spark):
+    """Made-up texts: many edits of one text, and others that share some of its phrases."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(_edited(rng, base, rng.randrange(12))) for _ in range(60)]
+    texts += [" ".join(base[i : i + 40] + [f"x{i}y{j}" for j in range(rng.randrange(120))]) for i in range(0, 100, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    sets = {r.doc_id: set(r.s) for r in docs.select("doc_id", spot_signatures.signatures(docs.text).alias("s")).collect()}
+    links = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) - 1e-9]
+    groups = _groups(sets, links)
+    sizes = Counter(groups.values())
+    assert max(sizes.values()) > 20 and 1 in sizes.values()
+    found = {r.doc_id: r.class_id for r in spot_signatures.find_classes(docs).collect()}
+    assert found == {k: g for k, g in groups.items() if sizes[g] > 1}

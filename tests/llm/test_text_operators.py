@@ -220,6 +220,8 @@ def test_likeness_is_jaccard(spark):
     pairs = [([], []), ([1], []), ([1, 2, 3], [2, 3, 4]), ([5], [5]), ([1], list(range(500)))]
     frame = spark.createDataFrame(pairs, "a array<long>, b array<long>")
     assert [r[0] for r in frame.select(spot_signatures.likeness(F.col("a"), F.col("b"))).collect()] == [1.0, 0.0, 0.5, 1.0, 0.0]
+    exact = spot_signatures.likeness(F.col("a"), F.col("b"), least=0)
+    assert [r[0] for r in frame.select(exact).collect()] == [1.0, 0.0, 0.5, 1.0, 1 / 500]
 
 
 def test_languages_of_held_out_documents(spark, data_root):
