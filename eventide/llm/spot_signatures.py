@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
+from eventide.llm.line_dedup import may_be_similar, parity_sketch
 from eventide.llm.shared import broadcast_if_small, stored
 
 #: Common words of English, German, French and Spanish.
@@ -117,7 +118,10 @@ def _first_signatures(sets: DataFrame, least: float) -> DataFrame:
 
 def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Those of the distinct ``pairs`` (``a, b``) whose signature sets have a likeness of ``least`` or more."""
-    pairs = stored(pairs, "spot-pairs")
+    # Sketches of 128 bits rule out most strangers before whole sets are sent.
+    bits = sets.select("set", F.size("signatures").alias("size"), "low", "high").distinct()
+    a, b = bits.withColumnRenamed("set", "a").alias("x"), bits.withColumnRenamed("set", "b").alias("y")
+    pairs = stored(pairs.join(a, "a").join(b, "b").filter(may_be_similar("x", "y", least)).select("a", "b"), "spot-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     whole = sets.join(broadcast_if_small(asked, asked.count()), "set", "left_semi").groupBy("set").agg(F.first("signatures").alias("signatures"))
     both = pairs.join(whole.select(F.col("set").alias("a"), F.col("signatures").alias("left")), "a")
@@ -128,7 +132,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 def connect_sets(sets: DataFrame, least: float) -> DataFrame:
     """``node, root`` of all sets that chains of sets with a likeness of ``least`` or more connect to others.
 
-    ``sets`` has ``set`` (a number that equal sets share) and ``signatures``, sorted. Sets that share a first
+    ``sets`` has ``set`` (a number that equal sets share), ``signatures``, sorted, and their sketch, ``low`` and ``high``. Sets that share a first
     signature are compared with one leader of each length partition at first. That connects most of a large group of near copies;
     from then on, only sets of different components meet.
     """
@@ -157,7 +161,8 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     # Signatures are below 2^32; shifted by half of that, they fit into four bytes.
     small = F.transform(signatures(F.coalesce("text", F.lit(""))), lambda s: (s - 2**31).cast("int"))
-    sets = stored(docs.select("doc_id", small.alias("signatures")).withColumn("set", F.xxhash64("signatures")), "spot-signatures")
+    signed = stored(docs.select("doc_id", small.alias("signatures")).withColumn("set", F.xxhash64("signatures")), "spot-signatures")
+    sets = stored(signed.withColumns({name: parity_sketch(F.col("signatures"), half) for half, name in enumerate(("low", "high"))}), "spot-sketches")
     roots = connect_sets(sets, least).withColumnRenamed("node", "set")
     placed = sets.select("doc_id", "set").join(roots, "set", "left").select("doc_id", F.coalesce("root", "set").alias("root"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).filter("n > 1")
