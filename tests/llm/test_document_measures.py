@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import filter_audit, quality_rules, vector_codes
+from eventide.llm.shared import join_groups
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,6 +103,19 @@ def test_no_documents_no_scores(spark):
 # ---------------------------------------------------------------- filter audit
 
 
+def test_many_labels_are_not_sent_whole_to_every_executor(spark, capsys):
+    flags = spark.range(10).select(F.col("id").alias("doc_id"))
+    labels = spark.range(300_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    filter_audit.marked(flags, labels).select("doc_id", "good").explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
+def test_many_copied_texts_are_not_sent_whole_to_every_executor(spark, capsys):
+    groups = spark.range(300_000).withColumnRenamed("id", "text_key")
+    join_groups(spark.range(10).withColumn("text_key", F.col("id")), groups, "text_key", "id").explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def _fails(docs: list[tuple]) -> list[str]:
     out = []
     for key, text, _source in docs:
