@@ -18,6 +18,9 @@ from eventide.operators.scan import ScanSpec, offset_block, prefix_scan
 
 DEFAULT_PARTITION = ("topic", "partition_id")
 
+#: Records that a task sorts, on average at most, however many there are.
+TASK_RECORDS = 1 << 18
+
 
 def with_stream_time(
     df: DataFrame,
@@ -26,7 +29,7 @@ def with_stream_time(
     ts: str = "ts",
     advances: Column | None = None,
     name: str = "stream_time",
-    block_size: int = 1 << 20,
+    block_size: int = 1 << 18,
     drop_replays: bool = False,
 ) -> DataFrame:
     """Add ``name``: max ``ts`` of earlier-arrived records (null for the first).
@@ -38,11 +41,14 @@ def with_stream_time(
     With ``drop_replays`` the input may still hold consumer replays (whole-row
     copies); they are removed inside the same exchange that groups the
     blocks, since copies share their position, which saves a separate
-    shuffle of all rows.
+    shuffle of all rows. The records are counted first, so that more of them
+    take more tasks instead of larger ones.
     """
     if drop_replays:
+        tasks = -(-df.count() // TASK_RECORDS)
+        more = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
         df = df.withColumn("_st_block", offset_block(order, block_size))
-        df = df.repartition(*partition, "_st_block").distinct()
+        df = df.repartition(*more, *partition, "_st_block").distinct()
         block = F.col("_st_block")
     else:
         block = offset_block(order, block_size)

@@ -8,12 +8,14 @@ stated otherwise.
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventide.operators import streamtime
 from eventide.operators.aggregates import fold_concat, fold_concat_changes, latest_value_view, running_count
 from eventide.operators.dedup import accepted_records, surviving_anchors
 from eventide.operators.joins import asof_lookup, interval_join, table_join_changelog
@@ -96,6 +98,15 @@ def test_stream_time_is_per_partition_and_exclusive(spark):
     assert got[1].timestamp() == 5.0 and got[11].timestamp() == 9.0
 
 
+def test_more_records_take_more_tasks_for_stream_time(spark, monkeypatch):
+    monkeypatch.setattr(streamtime, "TASK_RECORDS", 20)
+    df = events(spark, [("k", "a", 1000 * i) for i in range(1000)])
+    clocked = with_stream_time(df.unionByName(df), block_size=10, drop_replays=True).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.log_offset: r.stream_time and r.stream_time.timestamp() for r in clocked} == {i: float(i - 1) if i else None for i in range(1000)}
+    assert len(clocked) == 1000
+    assert max(Counter(r.task for r in clocked).values()) <= 100
+
+
 def _dedup_values(spark, rows, window_ms=600_000):
     df = events(spark, rows)
     return [r.value for r in accepted_records(df, window_ms).where(F.col("value").isNotNull()).orderBy("log_offset").collect()]
