@@ -197,3 +197,19 @@ def test_group_of_near_copies_beside_strangers_equals_all_pairs(spark):
     assert max(sizes.values()) > 20 and 1 in sizes.values()
     found = {r.doc_id: r.class_id for r in spot_signatures.find_classes(docs).collect()}
     assert found == {k: g for k, g in groups.items() if sizes[g] > 1}
+
+
+def test_bitmaps_tell_large_strangers_apart(spark):
+    """Made-up signature sets, too large for sketches of 128 bits; each is followed by one that shares a part of it."""
+    rng = random.Random(3)
+    sets, pairs = {}, []
+    for shared in [0, 10, 100] * 5 + [534, 540, 570, 600] * 5:
+        first = rng.sample(range(-(2**31), 2**31), 600)
+        at = len(sets)
+        sets |= {at: first, at + 1: first[:shared] + rng.sample(range(-(2**31), 2**31), 600 - shared)}
+        pairs.append((at, at + 1, 1200))
+    rows = [(k, sorted(s)) for k, s in sets.items()]
+    frame = spark.createDataFrame(rows + rows[::3], "set long, signatures array<int>")
+    left = spot_signatures.close_bitmaps(spark.createDataFrame(pairs, "a long, b long, size int"), frame, 0.8, 16)
+    alike = {(a, b) for a, b, _ in pairs if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert len(alike) == 20 and {(r.a, r.b) for r in left.collect()} == alike
