@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from eventide.llm import components, language_model, line_dedup, phrase_index, set_join, spot_signatures
+from eventide.llm import components, language_model, line_dedup, phrase_index, set_join, spot_signatures, text_bytes, token_blocks
 
 SCHEMA = "doc_id long, text string"
 
@@ -81,6 +83,39 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id for r in set_join.keep_one_of_each(docs).collect()} == set(want.values())
 
 
+def test_packed_keys_take_little_more_than_they_tell():
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(0, 2**52, 1800, np.uint64) << np.uint64(12))
+    packed = token_blocks.pack(keys)
+    assert (token_blocks.unpack(packed) == keys).all()
+    assert len(packed) < len(keys) * (np.log2(2**52 / len(keys)) + 1.44 + 1) / 8 + 50
+    for numbers in ([], [0, 0], [7], [2**32 - 1] * 300, range(1000)):
+        assert token_blocks.restore(token_blocks.squeeze(np.array(numbers, "<u4")), "<u4").tolist() == [*numbers]
+
+
+def test_shingles_are_counted_by_few_bits():
+    words = np.random.default_rng(2).integers(0, 2**63, 20_000).astype(np.uint64)
+    vocabulary, tokens = np.unique(words, return_inverse=True)
+    columns = {"vocabulary": [token_blocks.pack(vocabulary)], "tokens": [token_blocks.squeeze(tokens.astype("<u4"))], "ends": [token_blocks.squeeze(np.array([len(words)], "<u4"))]}
+    bits = token_blocks.hash_bits(len(words), set_join.SPARE_BITS)
+    ((_, keys, counts),) = set_join._documents_with(pa.table(columns), 0, bits)
+    assert counts.sum() == len(words) - 4 and len(keys) > 0.99 * len(words)
+    assert len(token_blocks.pack(keys)) < 2 * len(keys)
+
+
+def test_hashing_takes_little_memory(monkeypatch):
+    texts = pa.array(["some words of different lengths " * 30_000, None, "", "x" * 400_000 + " y"])
+    text_bytes.word_hashes(texts, text_bytes.NOT_SPACE)
+    tracemalloc.start()
+    hashes, first = text_bytes.word_hashes(texts, text_bytes.NOT_SPACE)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * sum(len(t or "") for t in texts.to_pylist())
+    monkeypatch.setattr(text_bytes, "HASHED_BYTES", 50)
+    again, _ = text_bytes.word_hashes(texts, text_bytes.NOT_SPACE)
+    assert (again == hashes).all() and len(set(hashes.tolist())) == 7 and first.tolist() == [0, 150_000, 150_000, 150_000, 150_002]
+
+
 def test_near_duplicates_of_nothing(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert set_join.find_near_duplicates(docs).collect() == []
