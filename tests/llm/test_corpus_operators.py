@@ -234,6 +234,24 @@ def test_group_of_near_copies_beside_strangers_equals_all_pairs(spark):
     assert found == {k: g for k, g in groups.items() if sizes[g] > 1}
 
 
+def test_strangers_with_common_phrases_are_not_compared(spark, monkeypatch):
+    """Made-up texts: strangers, any two of which have some phrases in common, and one near copy of each tenth."""
+    rng = random.Random(4)
+    texts = [[f"the p{k} q{k}" for k in rng.sample(range(5000), 80)] for _ in range(200)]
+    texts += [text[:-2] for text in texts[::10]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)
+    compared, alike = [], spot_signatures._alike
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return alike(pairs, *others)
+
+    monkeypatch.setattr(spot_signatures, "_alike", counted)
+    found = {r.doc_id: r.class_id for r in spot_signatures.find_classes(docs).collect()}
+    assert found == {k: i * 10 for i in range(20) for k in (i * 10, 200 + i)}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_bitmaps_tell_large_strangers_apart(spark):
     """Made-up signature sets, too large for sketches of 128 bits; each is followed by one that shares a part of it."""
     rng = random.Random(3)
